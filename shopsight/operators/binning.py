@@ -8,9 +8,9 @@ an error (or, per group, drop that group).  ``ntile`` would split ties and a
 left-closed bucketizer would move values sitting on an edge up a bin, which
 is why neither is used.
 
-Edges are computed as a small table (one row per group) and joined back
-with a broadcast, so the scoring runs as one query plan in which Spark
-reuses the shuffle that produced the values.
+The input is checkpointed once (it feeds both the edge computation and the
+scoring), edges are computed as a small table (one row per group) and
+joined back with a broadcast.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.operators.common import join_single_row
 from shopsight.operators.quantiles import approx_quantiles, exact_quantiles
-
-_KEY = "_edge_key"
+from shopsight.sources.storage import checkpoint_lineage
 
 
 def edge_probs(q: int) -> list[float]:
@@ -100,11 +100,7 @@ def attach_edges(df: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> Dat
     by = list(by)
     if by:
         return df.join(F.broadcast(edges), by, "left")
-    return (
-        df.withColumn(_KEY, F.lit(0))
-        .join(F.broadcast(edges.withColumn(_KEY, F.lit(0))), _KEY, "left")
-        .drop(_KEY)
-    )
+    return join_single_row(df, edges)
 
 
 def quantile_bins(
@@ -122,6 +118,7 @@ def quantile_bins(
     repeat; ``"drop"`` leaves out the rows of every group whose edges repeat.
     """
     by = list(by)
+    df = checkpoint_lineage(df)
     edges = edges_table(df, cols, q, by, method)
     joined = attach_edges(df, edges, by)
     repeated = F.lit(False)

@@ -14,6 +14,10 @@ rank of every distinct value with work spread over the cluster:
 4. bucket offsets from the per-bucket totals, a table of groups x buckets
    rows that is small by construction and broadcast back.
 
+The per-value counts feed several branches of the plan (bucket bounds,
+running sums, totals), so they are checkpointed once to the shared
+checkpoint folder; the input is read and shuffled a single time.
+
 Quantiles then read the values sitting at the two ranks around the
 interpolation position, so only a handful of rows ever reach the driver.
 """
@@ -25,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.sources.storage import checkpoint_lineage
+
 _GROUP = "_qgroup"
 
 
@@ -56,13 +62,13 @@ def value_ranks(
     if not keys:
         base = base.withColumn(_GROUP, F.lit(0))
         keys = [_GROUP]
-    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies"))
+    counts = checkpoint_lineage(base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies")))
 
     nb = _bucket_count(df, buckets)
     if nb > 1:
         probs = [i / nb for i in range(1, nb)]
         bounds = counts.groupBy(*keys).agg(
-            F.percentile_approx(F.col(value), probs, 10000).alias("_bounds")
+            F.percentile_approx(F.col(value), probs, 100 * nb).alias("_bounds")
         )
         counts = counts.join(F.broadcast(bounds), keys).withColumn(
             "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
