@@ -1,11 +1,11 @@
 """K-means (Lloyd's algorithm) run as Spark aggregates, with elbow sweeps.
 
 Each iteration is one pass over the cached points.  An Arrow-batched
-``mapInPandas`` step finds every point's nearest centre with NumPy (the
-centres travel with the task; they are at most the sum of the k values) and
-emits per-batch member counts, costs and coordinate sums per cluster; a
-``groupBy(k, cluster)`` merges those partial sums.  Only the new centres
-come back to the driver.  A whole elbow sweep (say k = 1..20) runs in the
+``mapInArrow`` step finds every point's nearest centre for every k with
+NumPy (the centres travel with the task; they are at most the sum of the k
+values); a ``groupBy(k, cluster)`` with map-side partial aggregation then
+sums members, costs and coordinates.  Only the new centres come back to
+the driver.  A whole elbow sweep (say k = 1..20) runs in the
 same passes, so 20 fits cost about as many passes as the slowest one.
 Keeping the centres out of generated code also means no Java compile per
 iteration.
@@ -15,9 +15,9 @@ Properties the results keep:
 * Fixed point.  Iteration stops only when the new centres equal the old
   ones exactly, so every point's nearest centre is its own cluster's and
   every centre is its members' mean.
-* Repeatable.  Batch sums are merged as exact decimals, so centres do not
-  depend on the order Spark merges partial results in; the start is chosen
-  from a hash of the seed and the point values.
+* Repeatable.  Coordinates are summed as exact decimals, so centres depend
+  neither on partitioning nor on the order Spark merges partial results
+  in; the start is chosen from a hash of the seed and the point values.
 * Stable labels.  Centres are kept sorted by their coordinates, so cluster
   0 is the one with the smallest first coordinate, and a point equally
   near two centres goes to the lower number.
@@ -148,35 +148,45 @@ def _farthest(points: DataFrame, cols: Sequence[str], centres: list[tuple[float,
     return [tuple(float(r[c]) for c in cols) for r in rows]
 
 
-def _batch_sums(cols: tuple[str, ...], plan: list[tuple[int, list[tuple[float, ...]]]]):
-    """Per Arrow batch: members, cost and coordinate sums per (k, cluster).
+def _batch_labels(cols: tuple[str, ...], plan: list[tuple[int, list[tuple[float, ...]]]]):
+    """Per Arrow batch: each point's nearest centre and squared distance for every k.
 
     Distances use the same arithmetic as ``nearest`` (a left-to-right sum of
     squared differences), and ``argmin`` takes the first of equal distances,
-    so labels agree with ``assign_clusters``.
+    so labels agree with ``assign_clusters``.  The output keeps one row per
+    point, with the labels and distances of all k as two arrays.
     """
-    import pandas as pd
+    import pyarrow as pa
 
-    centres = [(k, np.array(c, dtype=float)) for k, c in plan]
-    names = ["k", "cluster", "n", "cost", *[f"_s{i}" for i in range(len(cols))]]
+    centres = [np.array(c, dtype=float) for _, c in plan]
+    width = len(centres)
 
     def run(batches):
-        for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype=float)
-            out = []
-            for k, c in centres:
-                d2 = np.zeros((len(x), len(c)))
+        for rb in batches:
+            x = np.column_stack(
+                [rb.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(len(cols))]
+            ) if rb.num_rows else np.zeros((0, len(cols)))
+            n = len(x)
+            labels = np.zeros((n, width), dtype=np.int32)
+            dists = np.zeros((n, width), dtype=float)
+            for idx, c in enumerate(centres):
+                d2 = np.zeros((n, len(c)))
                 for i in range(len(cols)):
                     diff = x[:, i : i + 1] - c[None, :, i]
                     d2 = d2 + diff * diff
-                lab = d2.argmin(axis=1) if len(x) else np.zeros(0, dtype=int)
-                dmin = d2[np.arange(len(x)), lab] if len(x) else np.zeros(0)
-                n = np.bincount(lab, minlength=len(c))
-                cost = np.bincount(lab, weights=dmin, minlength=len(c))
-                sums = [np.bincount(lab, weights=x[:, i], minlength=len(c)) for i in range(len(cols))]
-                for j in np.nonzero(n)[0]:
-                    out.append((k, int(j), int(n[j]), float(cost[j]), *[float(v[j]) for v in sums]))
-            yield pd.DataFrame(out, columns=names)
+                if n:
+                    lab = d2.argmin(axis=1)
+                    labels[:, idx] = lab
+                    dists[:, idx] = d2[np.arange(n), lab]
+            offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [rb.column(i) for i in range(len(cols))]
+                + [
+                    pa.ListArray.from_arrays(offsets, pa.array(labels.ravel())),
+                    pa.ListArray.from_arrays(offsets, pa.array(dists.ravel())),
+                ],
+                names=[*cols, "_labels", "_dists"],
+            )
 
     return run
 
@@ -184,15 +194,24 @@ def _batch_sums(cols: tuple[str, ...], plan: list[tuple[int, list[tuple[float, .
 def _iteration_sums(points: DataFrame, cols: tuple[str, ...], plan) -> DataFrame:
     """One Lloyd pass for every k of ``plan``: ``(k, cluster, n, cost, _s0..)`` rows.
 
-    Batch partial sums are merged as exact decimals, so the new centres do
-    not depend on the order in which Spark merges partial aggregates.
+    Coordinates are summed as exact decimals after the labels come back, so
+    the new centres depend neither on partitioning nor on merge order.
     """
-    schema = "k int, cluster int, n long, cost double, " + ", ".join(f"_s{i} double" for i in range(len(cols)))
-    partial = points.mapInPandas(_batch_sums(cols, plan), schema)
-    return partial.groupBy("k", "cluster").agg(
-        F.sum("n").alias("n"),
-        F.sum("cost").alias("cost"),
-        *[F.sum(F.col(f"_s{i}").cast(SUM_TYPE)).alias(f"_s{i}") for i in range(len(cols))],
+    schema = ", ".join(f"`{c}` double" for c in cols) + ", _labels array<int>, _dists array<double>"
+    labelled = points.mapInArrow(_batch_labels(cols, plan), schema)
+    ks = F.array(*[F.lit(k) for k, _ in plan])
+    exploded = labelled.select(
+        *cols, F.posexplode("_labels").alias("_pos", "cluster"), "_dists"
+    ).select(
+        *cols,
+        F.element_at(ks, F.col("_pos") + 1).alias("k"),
+        "cluster",
+        F.element_at("_dists", F.col("_pos") + 1).alias("d"),
+    )
+    return exploded.groupBy("k", "cluster").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("d").alias("cost"),
+        *[F.sum(F.col(c).cast(SUM_TYPE)).alias(f"_s{i}") for i, c in enumerate(cols)],
     )
 
 
