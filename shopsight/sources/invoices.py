@@ -50,12 +50,23 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LINE_SCHEMA).parquet(path)
 
 
-def read_invoice_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the raw line export as a stream of Parquet files, explicit schema."""
+def read_invoice_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read the raw line export as a stream of Parquet files in ``folder``.
+
+    ``file_glob`` keeps only matching file names (for a folder that holds
+    other tables too); ``max_files_per_trigger`` caps files per micro-batch.
+    """
     reader = spark.readStream.schema(RAW_LINE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def distinct_lines(raw: DataFrame, cols: Sequence[str] = (), key: str = "index_no") -> DataFrame:

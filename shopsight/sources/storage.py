@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -92,6 +93,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
+def distinct_by_partition(
+    df: DataFrame, part_col: str, key: str, files_per_partition: int = 1
+) -> DataFrame:
+    """Drop repeats of ``key`` and lay rows out for a write partitioned by ``part_col``.
+
+    Rows are hash-partitioned by the output partition and a bucket of the
+    key, and repeats are dropped within that layout (copies of a key share
+    its partition value), so one shuffle both deduplicates and gives every
+    output partition exactly ``files_per_partition`` files.  Raise
+    ``files_per_partition`` for large partitions, so no single task writes a
+    whole one.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(int(files_per_partition)))
+    laid = df.withColumn("_file", bucket).repartition(part_col, "_file")
+    return laid.dropDuplicates([part_col, "_file", key]).drop("_file")
+
+
 def checkpoint_lineage(df: DataFrame) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession

@@ -7,9 +7,10 @@ import os
 import pytest
 
 from shopsight.plans import cohorts, invoices, profiling, rfm, segments
+from shopsight.streaming import jobs as streams
 from tests.compare import assert_same_rows, duckdb_result
 
-MODULES = [cohorts, invoices, profiling, rfm, segments]
+MODULES = [cohorts, invoices, profiling, rfm, segments, streams]
 
 
 def _cases():
