@@ -95,7 +95,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.sum(c.isNull().cast("long")).alias("missing"),
-                F.count_distinct(c).alias("distinct"),
                 as_text(F.min(c), f.dataType).alias("min_value"),
                 as_text(F.max(c), f.dataType).alias("max_value"),
                 (F.avg(x) if num else F.lit(None).cast("double")).alias("mean"),
@@ -108,7 +107,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 (F.max(F.char_length(c)) if text else F.lit(None).cast("int")).cast("int").alias("max_length"),
             )
         )
+    # Moments and distinct counts are separate aggregates: mixing them makes
+    # Spark expand every row once per distinct column for all aggregates.
     stats = df.agg(F.array(*structs).alias("_p")).select(F.inline("_p"))
+    distinct = df.agg(
+        F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.count_distinct(F.col(f.name)).alias("distinct"))
+            for f in fields
+        ]).alias("_d")
+    ).select(F.inline("_d"))
+    stats = stats.join(F.broadcast(distinct), "column_name")
     n = F.col("_n").cast("double")
     skew = F.when(n > 2, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(n > 3, ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))

@@ -269,6 +269,23 @@ def tier_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_migration(_lines(spark, data_dir))
 
 
+def tier_by_cohort(raw: DataFrame) -> DataFrame:
+    """Customers and mean spend (two places) per acquisition cohort and RFM tier."""
+    from shopsight.plans.cohorts import first_purchase_cohort
+
+    scored = rfm_scores(rfm_metrics(raw)).select("customer_id", "monetary_value", "rfm_level")
+    cohort = first_purchase_cohort(raw).select("customer_id", "cohort_group")
+    return scored.join(cohort, "customer_id").groupBy("cohort_group", "rfm_level").agg(
+        F.count(F.lit(1)).alias("customers"),
+        round_half_even(F.avg("monetary_value"), 2).alias("monetary_mean"),
+    )
+
+
+def tier_by_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the RFM tiers spread over the acquisition cohorts."""
+    return tier_by_cohort(_lines(spark, data_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB SQL over the same tables, used by the tests to check the jobs above.
 RFM_METRICS_SQL = """
@@ -358,3 +375,51 @@ SELECT customer_id, monetary_value,
   CAST(1 + CAST(monetary_value > me[1] AS INT) + CAST(monetary_value > me[2] AS INT) AS INT) AS bin
 FROM datamart_rfm, e
 """
+
+TIER_BY_COHORT_SQL = f"""
+WITH s AS ({RFM_SCORES_SQL}),
+c AS (SELECT customer_id, strftime(min(invoice_date), '%Y-%m') AS cohort_group
+      FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT cohort_group, rfm_level, count(*) AS customers,
+  round_even(avg(monetary_value) * 100, 0) / 100 AS monetary_mean
+FROM s JOIN c ON s.customer_id = c.customer_id GROUP BY 1, 2
+"""
+
+
+def _snapshot_scores_sql(snapshots: list[str], keep_valid_only: bool) -> str:
+    snaps = ", ".join(f"TIMESTAMP '{x}'" for x in snapshots)
+    valid = ("WHERE len(list_distinct(re)) = 4 AND len(list_distinct(fe)) = 4 AND len(list_distinct(me)) = 4"
+             if keep_valid_only else "")
+    return f"""
+WITH l AS (SELECT DISTINCT index_no, customer_id, invoice_date, quantity, unit_price
+           FROM invoice_lines WHERE customer_id IS NOT NULL),
+s AS (SELECT unnest([{snaps}]) AS snapshot),
+m AS (SELECT snapshot, customer_id,
+        CAST(floor(date_diff('microsecond', max(invoice_date), snapshot) / 86400000000.0) AS BIGINT) AS recency,
+        count(*) AS frequency, CAST(sum(quantity * unit_price) AS DOUBLE) AS monetary_value
+      FROM l JOIN s ON l.invoice_date < s.snapshot GROUP BY snapshot, customer_id),
+e AS (SELECT snapshot, quantile_cont(recency, [0, 1/3, 2/3, 1]) AS re,
+        quantile_cont(frequency, [0, 1/3, 2/3, 1]) AS fe,
+        quantile_cont(monetary_value, [0, 1/3, 2/3, 1]) AS me
+      FROM m GROUP BY snapshot),
+ok AS (SELECT * FROM e {valid}),
+sc AS (SELECT m.snapshot, m.customer_id, m.monetary_value,
+        (4 - (1 + CAST(recency > re[2] AS INT) + CAST(recency > re[3] AS INT)))
+        + (1 + CAST(frequency > fe[2] AS INT) + CAST(frequency > fe[3] AS INT))
+        + (1 + CAST(monetary_value > me[2] AS INT) + CAST(monetary_value > me[3] AS INT)) AS score
+      FROM m JOIN ok ON m.snapshot = ok.snapshot),
+lv AS (SELECT *, CASE WHEN score >= 10 THEN 'Top' WHEN score >= 6 THEN 'Middle' ELSE 'Low' END AS rfm_level FROM sc)
+"""
+
+
+MONTHLY_TIER_COUNTS_SQL = _snapshot_scores_sql(monthly_snapshots(), True) + """
+SELECT snapshot, rfm_level, count(*) AS customers, round_even(avg(monetary_value) * 100, 0) / 100 AS monetary_mean
+FROM lv GROUP BY 1, 2
+"""
+
+TIER_MIGRATION_SQL = _snapshot_scores_sql([MID_YEAR_SNAPSHOT, YEAR_END_SNAPSHOT], False) + f"""
+, b AS (SELECT customer_id, rfm_level AS tier_before FROM lv WHERE snapshot = TIMESTAMP '{MID_YEAR_SNAPSHOT}'),
+a AS (SELECT customer_id, rfm_level AS tier_after FROM lv WHERE snapshot = TIMESTAMP '{YEAR_END_SNAPSHOT}')
+SELECT coalesce(b.tier_before, 'New') AS tier_before, a.tier_after, count(*) AS customers
+FROM a LEFT JOIN b ON a.customer_id = b.customer_id GROUP BY 1, 2
+"""
