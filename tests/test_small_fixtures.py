@@ -264,13 +264,30 @@ def test_head_rows_skip_repeats(spark, lines):
     assert head["position"].tolist() == [1, 2, 3, 4, 5]
 
 
-def test_monthly_scores_and_migration(lines):
+def test_monthly_scores_and_migration(lines, spark):
     counts = rfm.metrics_at_snapshots(lines, ["2011-06-01 00:00:00", SNAPSHOT]).toPandas()
     before = counts[counts.snapshot == pd.Timestamp("2011-06-01")]
     assert sorted(before.customer_id) == [1, 2, 3, 4]
-    moved = rfm.tier_migration(lines).toPandas()
-    assert moved["customers"].sum() == 6
-    assert (moved.loc[moved.tier_before == "New", "customers"].sum()) == 2
+    # Mid-year frequencies are [3, 1, 2, 2]: both tertile edges are 2, so the
+    # mid-year scoring, and with it the migration, must fail.
+    with pytest.raises(Exception, match="bin edges repeat"):
+        rfm.tier_migration(lines).collect()
+
+    # Two more spring lines for customer 4 make every mid-year edge distinct
+    # (frequency [3, 1, 2, 4], recency [136, 151, 83, 59], spend [50, 20, 15, 120]).
+    extra = [
+        (15, "113", "85123A", "ITEM", 1, _ts("2011-04-01 09:00"), Decimal("15.00"), 4, "UK", _ts("2011-04-01 09:00")),
+        (16, "114", "85123A", "ITEM", 1, _ts("2011-04-02 09:00"), Decimal("15.00"), 4, "UK", _ts("2011-04-02 09:00")),
+    ]
+    wider = lines.unionByName(spark.createDataFrame(extra, RAW_LINE_SCHEMA))
+    moved = rfm.tier_migration(wider).toPandas().set_index(["tier_before", "tier_after"])["customers"]
+    assert moved.sum() == 6
+    assert moved.loc["New"].sum() == 2
+    # Mid-year edges: recency 83 / 136, frequency 2 / 3, spend 20 / 50, so
+    # (r, f, m) is 1 -> (2, 2, 2) = 6 Middle, 2 -> (1, 1, 1) = 3 Low,
+    # 3 -> (3, 1, 1) = 5 Low, 4 -> (3, 3, 3) = 9 Middle; nobody reaches Top.
+    assert moved.loc[("Low", slice(None))].sum() == 2
+    assert moved.loc[("Middle", slice(None))].sum() == 2
 
 
 def test_customer_countries_and_repeats(spark):
