@@ -27,6 +27,12 @@ Properties the results keep:
 Start: k-means++ (Arthur and Vassilvitskii 2007) over a bounded candidate
 set - the points with the smallest seeded hash - in the spirit of
 k-means|| (Bahmani et al. 2012), which also seeds from a small sample.
+Lloyd's iterations then run to convergence on that sample alone (NumPy on
+the driver, at most ``WARM_SAMPLE`` points with the smallest seeded hash),
+and the full data only polishes
+the result.  Sample centres sit close to the full-data fixed point, so the
+passes over all points - the cost that grows with the data - drop from
+dozens to a few.
 """
 
 from __future__ import annotations
@@ -41,6 +47,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATES = 4096
+WARM_SAMPLE = 32768
 SUM_TYPE = "decimal(38,14)"
 
 
@@ -133,6 +140,40 @@ def kmeans_plus_plus(cands: np.ndarray, k: int, seed: int) -> list[tuple[float,
     return [tuple(float(v) for v in cands[i]) for i in chosen]
 
 
+def sample_lloyd(cands: np.ndarray, start: list[tuple[float, ...]], max_iter: int = 300) -> list[tuple[float, ...]]:
+    """Lloyd's iterations on the warm-start sample, from ``start``; sorted centres.
+
+    An emptied centre moves to the sample point farthest from its nearest
+    centre, as on the full data.  Only a warm start: the full-data passes
+    decide the fixed point.
+    """
+    if len(cands) == 0 or not start:
+        return sorted(start)
+    centres = np.array(sorted(start), dtype=float)
+    sq = (cands * cands).sum(axis=1)
+    for _ in range(max_iter):
+        k = len(centres)
+        d2 = sq[:, None] - 2.0 * cands @ centres.T + (centres * centres).sum(axis=1)[None, :]
+        labels = d2.argmin(axis=1)
+        counts = np.bincount(labels, minlength=k)
+        sums = np.stack([np.bincount(labels, weights=cands[:, i], minlength=k) for i in range(cands.shape[1])], axis=1)
+        new = centres.copy()
+        filled = counts > 0
+        new[filled] = sums[filled] / counts[filled][:, None]
+        if not filled.all():
+            nearest_d2 = d2[np.arange(len(cands)), labels]
+            order = np.argsort(-nearest_d2, kind="stable")
+            for j, far in zip(np.flatnonzero(~filled), order):
+                new[j] = cands[far]
+        new = np.array(sorted(set(map(tuple, new))), dtype=float)
+        if len(new) < k:
+            return [tuple(float(v) for v in c) for c in new]
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return [tuple(float(v) for v in c) for c in centres]
+
+
 def _farthest(points: DataFrame, cols: Sequence[str], centres: list[tuple[float, ...]], n: int) -> list[tuple]:
     """The ``n`` distinct points farthest from their nearest centre (positive distance only)."""
     near = nearest(cols, centres)
@@ -222,6 +263,7 @@ def kmeans_sweep(
     seed: int = 1,
     max_iter: int = 1000,
     candidates: int = CANDIDATES,
+    warm_sample: int = WARM_SAMPLE,
 ) -> dict[int, KMeansFit]:
     """Fit k-means for every k in ``ks`` on the rows of ``df`` (nulls dropped).
 
@@ -232,11 +274,12 @@ def kmeans_sweep(
     getcontext().prec = 40
     points = _points(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cands = _candidates(points, cols, seed, candidates)
+        warm = _candidates(points, cols, seed, max(candidates, warm_sample))
+        cands = warm[:candidates]
         active: dict[int, list[tuple[float, ...]]] = {}
         fits: dict[int, KMeansFit] = {}
         for k in sorted(set(int(k) for k in ks)):
-            start = kmeans_plus_plus(cands, k, seed)
+            start = sample_lloyd(warm, kmeans_plus_plus(cands, k, seed))
             if len(start) < k and start:
                 start += _farthest(points, cols, start, k - len(start))
             active[k] = sorted(start)
