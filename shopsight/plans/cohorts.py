@@ -174,6 +174,37 @@ def calendar_cohort_retention(raw: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(raw: DataFrame) -> DataFrame:
+    """Net revenue each monthly cohort brings in each calendar month after acquisition.
+
+    The money view of calendar retention: ``revenue_retention_pct`` is a
+    cell's revenue as a percentage (two places) of the cohort's revenue in
+    its first month, null when that first month nets to 0.  Lines are summed
+    per (customer, month) first, with map-side partial aggregation, so even
+    a customer holding a third of all lines leaves one row per month; the
+    cohort window then runs over those few rows per customer.
+    """
+    lines = customer_lines(raw, ["invoice_date", "quantity", "unit_price"])
+    per_month = lines.groupBy("customer_id", month_start("invoice_date").alias("month")).agg(
+        F.sum(line_total()).alias("_revenue")
+    )
+    tagged = per_month.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = tagged.groupBy(
+        "cohort_month", cohort_index("month", "cohort_month").alias("cohort_index")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("_revenue").cast("double").alias("revenue"))
+    first = F.max(F.when(F.col("cohort_index") == 1, F.col("revenue"))).over(Window.partitionBy("cohort_month"))
+    with_first = cells.withColumn("cohort_revenue", first)
+    pct = F.try_divide(F.col("revenue") * F.lit(100.0), F.col("cohort_revenue"))
+    return with_first.select(
+        "cohort_month",
+        "cohort_index",
+        "customers",
+        "revenue",
+        "cohort_revenue",
+        round_half_even(pct, 2).alias("revenue_retention_pct"),
+    )
+
+
 def approx_calendar_retention(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Calendar retention with HyperLogLog++ estimates of the distinct customers.
 
@@ -292,6 +323,11 @@ def calendar_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFra
     return calendar_cohort_retention(_lines(spark, data_dir))
 
 
+def cohort_revenue_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per cohort and calendar index, as a share of the first month's."""
+    return cohort_revenue_retention(_lines(spark, data_dir))
+
+
 def approx_calendar_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar retention from distinct-count sketches."""
     return approx_calendar_retention(_lines(spark, data_dir))
@@ -402,6 +438,24 @@ SELECT cohort_month, cohort_index, customers, cohort_size,
 FROM s
 """
 
+COHORT_REVENUE_RETENTION_SQL = """
+WITH l AS (SELECT DISTINCT index_no, customer_id, invoice_date, quantity, unit_price
+           FROM invoice_lines WHERE customer_id IS NOT NULL),
+p AS (SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS m,
+        sum(CAST(quantity AS DECIMAL(10, 0)) * unit_price) AS revenue
+      FROM l GROUP BY 1, 2),
+c AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort_month FROM p),
+k AS (SELECT cohort_month,
+        CAST((year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month) + 1 AS INTEGER) AS cohort_index,
+        count(*) AS customers, CAST(sum(revenue) AS DOUBLE) AS revenue
+      FROM c GROUP BY 1, 2),
+s AS (SELECT *, max(CASE WHEN cohort_index = 1 THEN revenue END) OVER (PARTITION BY cohort_month) AS cohort_revenue
+      FROM k)
+SELECT cohort_month, cohort_index, customers, revenue, cohort_revenue,
+  round_even(revenue * 100.0 / NULLIF(cohort_revenue, 0) * 100, 0) / 100 AS revenue_retention_pct
+FROM s
+"""
+
 _PIVOT_COLS = ", ".join(f'max(CASE WHEN cohort_index = {i} THEN customers END) AS "{i}"' for i in HEATMAP_INDEXES)
 COHORT_COUNTS_PIVOT_SQL = f"""
 WITH r AS ({CALENDAR_COHORT_RETENTION_SQL})

@@ -306,3 +306,27 @@ def test_customer_countries_and_repeats(spark):
     assert [(r["line_id"], r["copies"]) for r in rep] == [(2, 2)]
     assert invoices.table_shape(df).first()["row_count"] == 4
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_cohort_revenue_retention_by_hand(lines, spark):
+    got = {
+        (str(r["cohort_month"]), r["cohort_index"]): (r["customers"], r["revenue"], r["revenue_retention_pct"])
+        for r in cohorts.cohort_revenue_retention(lines).collect()
+    }
+    assert got == {
+        ("2010-12-01", 1): (2, 40.0, 100.0),
+        ("2010-12-01", 2): (1, 30.0, 75.0),
+        ("2010-12-01", 13): (1, 50.0, 125.0),
+        ("2011-01-01", 1): (2, 35.0, 100.0),
+        ("2011-01-01", 3): (2, 40.0, 114.29),
+        ("2011-01-01", 11): (1, 30.0, 85.71),
+        ("2011-11-01", 1): (2, 40.0, 100.0),
+    }
+    # A cohort whose first month nets to 0 (a sale and its full return) has no base.
+    netted = [
+        (1, "200", "85123A", "ITEM", 2, _ts("2011-02-03 10:00"), Decimal("4.00"), 9, "UK", _ts("2011-02-03 10:00")),
+        (2, "C201", "85123A", "ITEM", -2, _ts("2011-02-04 10:00"), Decimal("4.00"), 9, "UK", _ts("2011-02-04 10:00")),
+        (3, "202", "85123A", "ITEM", 1, _ts("2011-03-01 10:00"), Decimal("4.00"), 9, "UK", _ts("2011-03-01 10:00")),
+    ]
+    rows = cohorts.cohort_revenue_retention(spark.createDataFrame(netted, RAW_LINE_SCHEMA)).orderBy("cohort_index").collect()
+    assert [(r["cohort_index"], r["revenue"], r["revenue_retention_pct"]) for r in rows] == [(1, 0.0, None), (2, 4.0, None)]
