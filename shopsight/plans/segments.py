@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.functions.numeric import round_half_even
+from shopsight.operators.common import join_single_row
 from shopsight.operators.density import histogram, kernel_density
 from shopsight.operators.kmeans import KMeansFit, assign_clusters, fits_table, kmeans_fit, kmeans_sweep
 from shopsight.operators.quantiles import exact_quantiles
@@ -33,7 +34,7 @@ from shopsight.sources.extracts import (
     read_rfm,
     read_rfmt,
 )
-from shopsight.sources.invoices import read_invoice_lines
+from shopsight.sources.invoices import customer_lines, read_invoice_lines
 from shopsight.sources.storage import run_dir, table_path, write_table
 
 RFM_Z = ["recency_z", "frequency_z", "monetary_z"]
@@ -376,6 +377,70 @@ def segment_tier_crosstab_job(spark: SparkSession, data_dir: str, out_dir: str |
     return both.groupBy("cluster", "rfm_level").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def product_affinity(raw: DataFrame, segments: DataFrame, n: int = 10, min_buyers: int = 5) -> DataFrame:
+    """The stock codes each segment buys more often than the segmented base does.
+
+    A buyer of a code is a customer with a purchase line (quantity > 0) for
+    it.  Per segment and code: ``segment_share`` = buyers / segment size,
+    ``base_share`` = buyers over all segments / all segmented customers, and
+    ``lift`` = segment_share / base_share, computed from exact integer
+    products so equal ratios tie exactly.  Codes with fewer than
+    ``min_buyers`` buyers in the segment are left out as noise; the report
+    keeps the ``n`` highest lifts per segment (then more buyers, then the
+    lower code).
+
+    Lines shrink to distinct (customer, code) pairs before the join with
+    the per-customer segment labels, and the per-(segment, code) counts
+    aggregate map-side, so a code on a third of all lines is one row per
+    task.  Base counts come from those per-segment counts, not from a second
+    pass over the lines; only the segment sizes (k rows) are broadcast.
+    """
+    # Copies of a line are equal in every column, so the purchase filter can
+    # run before the copies are dropped and reach the scan.
+    pairs = (
+        customer_lines(raw.where(F.col("quantity") > 0), ["stock_code"])
+        .select("customer_id", "stock_code")
+        .distinct()
+    )
+    labels = segments.select("customer_id", "cluster")
+    counts = pairs.join(labels, "customer_id").groupBy("cluster", "stock_code").agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("segment_customers"))
+    sizes = join_single_row(sizes, sizes.agg(F.sum("segment_customers").alias("_all")))
+    base = counts.groupBy("stock_code").agg(F.sum("buyers").alias("_base"))
+    scored = (
+        counts.where(F.col("buyers") >= min_buyers)
+        .join(base, "stock_code")
+        .join(F.broadcast(sizes), "cluster")
+    )
+    lift = (F.col("buyers") * F.col("_all")).cast("double") / (
+        F.col("segment_customers") * F.col("_base")
+    ).cast("double")
+    scored = scored.select(
+        "cluster",
+        "stock_code",
+        "buyers",
+        "segment_customers",
+        (F.col("buyers") / F.col("segment_customers")).alias("segment_share"),
+        (F.col("_base") / F.col("_all")).alias("base_share"),
+        lift.alias("lift"),
+    )
+    order = Window.partitionBy("cluster").orderBy(F.desc("lift"), F.desc("buyers"), "stock_code")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(
+        "cluster", "rank", "stock_code", "buyers", "segment_customers", "segment_share", "base_share", "lift"
+    )
+
+
+def product_affinity_by_segment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top ten stock codes by lift for each of the three segments fitted on the invoice lines."""
+    out = out_dir or run_dir(spark, "product_affinity_by_segment")
+    raw = _raw_lines(spark, data_dir)
+    seg = segments_from_lines(spark, raw, out)
+    return product_affinity(raw, seg)
+
+
 def score_customers(customers: DataFrame, stats: ScalerStats, fit: KMeansFit, z_cols: list[str]) -> DataFrame:
     """Scale new customers with fitted statistics and assign them to fitted centres."""
     kept = loggable_rows(customers, list(stats.columns))
