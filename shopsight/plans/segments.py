@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsight.functions.dates import timestamp_ntz
 from shopsight.functions.numeric import round_half_even
 from shopsight.operators.common import join_single_row
 from shopsight.operators.density import histogram, kernel_density
 from shopsight.operators.kmeans import KMeansFit, assign_clusters, fits_table, kmeans_fit, kmeans_sweep
 from shopsight.operators.quantiles import exact_quantiles
 from shopsight.operators.scaling import ScalerStats, apply_log_scaler, log_standardize, standardize
-from shopsight.plans.rfm import rfm_metrics, rfm_scores
+from shopsight.plans.rfm import MID_YEAR_SNAPSHOT, rfm_metrics, rfm_scores
 from shopsight.sources.extracts import (
     RFM_COLUMNS,
     RFMT_COLUMNS,
@@ -336,6 +337,12 @@ def segments_from_lines(
     the line-level lineage before the iterative fit; the labelled customers,
     the centres and the scaling statistics are written next to it.
     """
+    return _segment_lines(spark, raw, out_dir, tenure, k, seed)[0]
+
+
+def _segment_lines(
+    spark: SparkSession, raw: DataFrame, out_dir: str, tenure: bool, k: int, seed: int
+) -> tuple[DataFrame, KMeansFit, ScalerStats]:
     attrs = RFMT_COLUMNS if tenure else RFM_COLUMNS
     z_cols = RFMT_Z if tenure else RFM_Z
     c_cols = RFMT_C if tenure else RFM_C
@@ -345,7 +352,35 @@ def segments_from_lines(
     write_table(clustered.select("customer_id", *attrs, *z_cols, "cluster"), f"{out_dir}/segments")
     write_table(centres_table(metrics, fit, c_cols), f"{out_dir}/centres")
     write_table(_scaler_table(spark, stats), f"{out_dir}/scaling")
-    return spark.read.parquet(f"{out_dir}/segments")
+    return spark.read.parquet(f"{out_dir}/segments"), fit, stats
+
+
+def segment_drift(
+    spark: SparkSession, raw: DataFrame, out_dir: str, before: str = MID_YEAR_SNAPSHOT, k: int = 3, seed: int = SEED
+) -> DataFrame:
+    """Customers per (segment before, segment after) under one fitted model.
+
+    Segments are fitted on the year-end RFM of the invoice lines.  The same
+    scaler and centres then score each customer's RFM as it stood at
+    ``before`` (only lines before it, recency measured to it), so a change of
+    segment means the customer moved, not the model.  ``cluster_before`` is
+    null for customers with no line before ``before`` or whose values then
+    cannot be logged (recency 0, net spend <= 0).
+    """
+    seg, fit, stats = _segment_lines(spark, raw, out_dir, False, k, seed)
+    earlier = rfm_metrics(raw.where(F.col("invoice_date") < timestamp_ntz(before)), snapshot=before)
+    scored = score_customers(earlier, stats, fit, RFM_Z).select(
+        "customer_id", F.col("cluster").alias("cluster_before")
+    )
+    after = seg.select("customer_id", F.col("cluster").alias("cluster_after"))
+    moved = after.join(scored, "customer_id", "left")
+    return moved.groupBy("cluster_before", "cluster_after").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_drift_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How customers moved between the three segments from 2011-06-01 to year end."""
+    out = out_dir or run_dir(spark, "segment_drift")
+    return segment_drift(spark, _raw_lines(spark, data_dir), out)
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Product affinity per segment, checked against a brute-force pandas version."""
+"""Product affinity and segment drift, checked against brute-force pandas versions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -74,3 +75,36 @@ def test_affinity_counts_buyers_once_and_skips_returns(spark):
     ]
     # A: 2 of 2 buyers in cluster 0, 2 of 4 overall -> lift 2; B: 1 of 2 in cluster 1, 1 of 4 overall -> 2.
     assert got == [(0, 1, "A", 2, 2.0), (1, 1, "B", 1, 2.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_segment_drift_matches_brute_force(spark, test_data_dir, folder):
+    data = os.path.join(test_data_dir, folder)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_invoice_lines(spark, table_path(data, "invoice_lines"))
+    got = segments.segment_drift(spark, raw, out).toPandas()
+
+    # Mid-year RFM by hand from the lines, scaled and assigned with the written model.
+    before = pd.Timestamp("2011-06-01")
+    lines = raw.select("index_no", "customer_id", "invoice_date", "quantity", "unit_price").toPandas()
+    lines = lines.drop_duplicates("index_no")
+    lines = lines[lines.customer_id.notna() & (lines.invoice_date < before)]
+    lines["spend"] = lines.quantity.astype(float) * lines.unit_price.astype(float)
+    mid = lines.groupby("customer_id").agg(
+        last=("invoice_date", "max"), frequency=("index_no", "size"), monetary_value=("spend", "sum")
+    )
+    mid["recency"] = ((before - mid["last"]) / pd.Timedelta(days=1)).apply(np.floor)
+    attrs = ["recency", "frequency", "monetary_value"]
+    mid = mid[(mid[attrs] > 1e-9).all(axis=1)]
+    scaling = spark.read.parquet(f"{out}/scaling").toPandas().set_index("column_name")
+    z = np.column_stack([(np.log(mid[a].astype(float)) - scaling.log_mean[a]) / scaling.log_std[a] for a in attrs])
+    centres = spark.read.parquet(f"{out}/centres").toPandas().sort_values("cluster")[segments.RFM_C].to_numpy(float)
+    mid["cluster_before"] = ((z[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    after = spark.read.parquet(f"{out}/segments").toPandas()[["customer_id", "cluster"]]
+    both = after.merge(mid[["cluster_before"]], left_on="customer_id", right_index=True, how="left")
+    want = both.groupby(["cluster_before", "cluster"], dropna=False).size()
+
+    assert got.customers.sum() == len(after)
+    got_map = {(None if pd.isna(b) else int(b), int(a)): int(n) for b, a, n in got.itertuples(index=False)}
+    want_map = {(None if pd.isna(b) else int(b), int(a)): int(n) for (b, a), n in want.items()}
+    assert got_map == want_map
