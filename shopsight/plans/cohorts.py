@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.dates import cohort_index, invoice_period, month_label, month_start
 from shopsight.functions.numeric import line_total, round_half_even, starts_with_c
 from shopsight.sources.invoices import customer_lines, distinct_lines, read_invoice_lines
-from shopsight.sources.storage import table_path
+from shopsight.sources.storage import checkpoint_lineage, table_path
 
 HEATMAP_INDEXES = list(range(1, 14))
 CURVE_COHORTS = ["2011-01", "2011-02", "2011-03", "2011-04"]
@@ -256,6 +256,22 @@ def retention_heatmap(raw: DataFrame, indexes: list[int] = HEATMAP_INDEXES) -> D
                        *[F.col(str(v)) for v in indexes])
 
 
+def cohort_users_unstacked(raw: DataFrame) -> DataFrame:
+    """Active customers per ordinal period (rows) and cohort month (columns).
+
+    The count behind the ordinal retention, unstacked the other way round
+    from ``retention_transposed``: one column per ``yyyy-MM`` cohort, in
+    order, null where a cohort has no such period.  Cohort columns come
+    from the data; there is one per month, so the column list stays small
+    however many lines there are.
+    """
+    # Cohorts x periods cells: a small table, written once and read twice.
+    cells = checkpoint_lineage(monthly_cohort_retention(raw).select("cohort_period", "cohort_group", "total_users"))
+    cohorts = [r[0] for r in cells.select("cohort_group").distinct().orderBy("cohort_group").collect()]
+    wide = cells.groupBy("cohort_period").pivot("cohort_group", cohorts).agg(F.first("total_users"))
+    return wide.select("cohort_period", *[F.col(f"`{c}`") for c in cohorts])
+
+
 def retention_transposed(raw: DataFrame, periods: int = 13) -> DataFrame:
     """Ordinal retention of each cohort's first ``periods`` active periods, cohorts as rows."""
     values = list(range(1, periods + 1))
@@ -348,6 +364,11 @@ def retention_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_heatmap(_lines(spark, data_dir))
 
 
+def cohort_users_unstacked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per ordinal period, one column per cohort month."""
+    return cohort_users_unstacked(_lines(spark, data_dir))
+
+
 def retention_transposed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide ordinal retention, cohorts by period 1 to 13."""
     return retention_transposed(_lines(spark, data_dir))
@@ -423,6 +444,12 @@ SELECT cohort_group,
 FROM g
 """
 
+COHORT_USERS_UNSTACKED_SQL = f"""
+WITH r AS ({MONTHLY_COHORT_RETENTION_SQL})
+PIVOT (SELECT cohort_period, cohort_group, total_users FROM r)
+ON cohort_group USING first(total_users) GROUP BY cohort_period
+"""
+
 CALENDAR_COHORT_RETENTION_SQL = """
 WITH p AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS m
            FROM invoice_lines WHERE customer_id IS NOT NULL),
