@@ -427,8 +427,9 @@ def product_affinity(raw: DataFrame, segments: DataFrame, n: int = 10, min_buyer
     Lines shrink to distinct (customer, code) pairs before the join with
     the per-customer segment labels, and the per-(segment, code) counts
     aggregate map-side, so a code on a third of all lines is one row per
-    task.  Base counts come from those per-segment counts, not from a second
-    pass over the lines; only the segment sizes (k rows) are broadcast.
+    task.  Base counts are a window over those per-segment counts (at most k
+    rows per code), not a second pass over the lines; only the segment sizes
+    (k rows) are broadcast.
     """
     # Copies of a line are equal in every column, so the purchase filter can
     # run before the copies are dropped and reach the scan.
@@ -443,12 +444,10 @@ def product_affinity(raw: DataFrame, segments: DataFrame, n: int = 10, min_buyer
     )
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("segment_customers"))
     sizes = join_single_row(sizes, sizes.agg(F.sum("segment_customers").alias("_all")))
-    base = counts.groupBy("stock_code").agg(F.sum("buyers").alias("_base"))
-    scored = (
-        counts.where(F.col("buyers") >= min_buyers)
-        .join(base, "stock_code")
-        .join(F.broadcast(sizes), "cluster")
-    )
+    # A code has at most one row per segment here, so this window stays tiny
+    # even for a code on a third of all lines, and the lines are read once.
+    with_base = counts.withColumn("_base", F.sum("buyers").over(Window.partitionBy("stock_code")))
+    scored = with_base.where(F.col("buyers") >= min_buyers).join(F.broadcast(sizes), "cluster")
     lift = (F.col("buyers") * F.col("_all")).cast("double") / (
         F.col("segment_customers") * F.col("_base")
     ).cast("double")
