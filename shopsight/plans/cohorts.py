@@ -205,6 +205,40 @@ def cohort_revenue_retention(raw: DataFrame) -> DataFrame:
     )
 
 
+def cohort_line_averages(raw: DataFrame) -> DataFrame:
+    """Mean quantity and unit price of the lines per cohort month and calendar index.
+
+    The companions of the retention heat map: do later months of a cohort
+    buy in larger or smaller units, at higher or lower prices?  Lines are
+    distinct lines of known customers, returns included (they pull the mean
+    quantity down).  Lines are first summed per (customer, month) with
+    map-side partial aggregation, so a customer with a third of all lines
+    leaves one row per month; the cohort window then runs over those few
+    rows per customer, and the averages are exact sums over counts.
+    """
+    lines = customer_lines(raw, ["invoice_date", "quantity", "unit_price"])
+    per_month = lines.groupBy("customer_id", month_start("invoice_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("_quantity"),
+        F.sum("unit_price").alias("_price"),
+    )
+    tagged = per_month.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = tagged.groupBy(
+        "cohort_month", cohort_index("month", "cohort_month").alias("cohort_index")
+    ).agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_quantity").alias("_quantity"),
+        F.sum("_price").alias("_price"),
+    )
+    return cells.select(
+        "cohort_month",
+        "cohort_index",
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.col("_quantity").cast("double") / F.col("lines")).alias("avg_quantity"),
+        (F.col("_price").cast("double") / F.col("lines")).alias("avg_unit_price"),
+    )
+
+
 def approx_calendar_retention(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Calendar retention with HyperLogLog++ estimates of the distinct customers.
 
@@ -344,6 +378,11 @@ def cohort_revenue_retention_job(spark: SparkSession, data_dir: str) -> DataFram
     return cohort_revenue_retention(_lines(spark, data_dir))
 
 
+def cohort_line_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean quantity and unit price per cohort month and calendar index."""
+    return cohort_line_averages(_lines(spark, data_dir))
+
+
 def approx_calendar_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar retention from distinct-count sketches."""
     return approx_calendar_retention(_lines(spark, data_dir))
@@ -444,6 +483,20 @@ SELECT cohort_group,
 FROM g
 """
 
+COHORT_LINE_AVERAGES_SQL = """
+WITH l AS (SELECT DISTINCT index_no, customer_id, invoice_date, quantity, unit_price
+           FROM invoice_lines WHERE customer_id IS NOT NULL),
+c AS (SELECT *, CAST(date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month,
+        CAST(date_trunc('month', invoice_date) AS DATE) AS m
+      FROM l)
+SELECT cohort_month,
+  CAST((year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month) + 1 AS INTEGER) AS cohort_index,
+  count(*) AS lines,
+  CAST(sum(quantity) AS DOUBLE) / count(*) AS avg_quantity,
+  CAST(sum(unit_price) AS DOUBLE) / count(*) AS avg_unit_price
+FROM c GROUP BY 1, 2
+"""
+
 COHORT_USERS_UNSTACKED_SQL = f"""
 WITH r AS ({MONTHLY_COHORT_RETENTION_SQL})
 PIVOT (SELECT cohort_period, cohort_group, total_users FROM r)

@@ -330,3 +330,20 @@ def test_cohort_revenue_retention_by_hand(lines, spark):
     ]
     rows = cohorts.cohort_revenue_retention(spark.createDataFrame(netted, RAW_LINE_SCHEMA)).orderBy("cohort_index").collect()
     assert [(r["cohort_index"], r["revenue"], r["revenue_retention_pct"]) for r in rows] == [(1, 0.0, None), (2, 4.0, None)]
+
+
+def test_cohort_line_averages_by_hand(lines):
+    got = {
+        (str(r["cohort_month"]), r["cohort_index"]): (r["lines"], r["avg_quantity"], r["avg_unit_price"])
+        for r in cohorts.cohort_line_averages(lines).collect()
+    }
+    # The re-sent copy of line 3 counts once; customer 5's return pulls November's quantity down.
+    assert got == {
+        ("2010-12-01", 1): (3, pytest.approx(4 / 3), pytest.approx(35 / 3)),
+        ("2010-12-01", 2): (1, 3.0, 10.0),
+        ("2010-12-01", 13): (1, 5.0, 10.0),
+        ("2011-01-01", 1): (2, 1.5, 16.25),
+        ("2011-01-01", 3): (2, 2.5, 16.25),
+        ("2011-01-01", 11): (1, 1.0, 30.0),
+        ("2011-11-01", 1): (3, pytest.approx(10 / 3), pytest.approx(20 / 3)),
+    }
