@@ -103,8 +103,8 @@ def _with_cohort_group(cells: DataFrame) -> DataFrame:
 def cohort_rollup(raw: DataFrame) -> DataFrame:
     """Per cohort and invoice month: active customers, invoices and the sum of unit prices.
 
-    ``total_charges`` sums unit prices and ignores quantities, as the
-    original analysis did; ``cohort_revenue_rollup`` gives net revenue.
+    ``total_charges`` sums unit prices and ignores quantities, a price-level
+    measure rather than revenue; ``cohort_revenue_rollup`` gives net revenue.
     Lines are pre-aggregated per invoice before the cohort join, which
     shrinks the join input by the number of lines per invoice.
     """
