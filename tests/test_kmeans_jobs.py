@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shopsight.operators.kmeans import kmeans_sweep
@@ -67,3 +68,25 @@ def test_polishing_passes_reach_a_fixed_point_from_a_small_warm_sample(spark, te
         _check_fixed_point(x, np.array(fit.centres), fit.sizes, fit.costs)
     again = kmeans_sweep(points.repartition(6), segments.RFM_Z, [5], seed=7, candidates=64, warm_sample=64)[5]
     assert again.centres == fits[5].centres
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_longer_and_wider_elbows_are_fixed_points(spark, test_data_dir, folder):
+    data = os.path.join(test_data_dir, folder)
+    rfm_points = segments.log_standardize_rfm_job(spark, data).toPandas()[segments.RFM_Z].to_numpy(float)
+    rfmt_points = segments.log_standardize_rfmt_job(spark, data).toPandas()[segments.RFMT_Z].to_numpy(float)
+    raw = pd.read_parquet(os.path.join(data, "datamart_rfm.parquet"))
+    raw_points = raw[["recency", "frequency", "monetary_value"]].to_numpy(float)
+    cases = [
+        (segments.rfm_elbow_20_job, rfm_points, segments.RFM_C, 20),
+        (segments.rfmt_elbow_job, rfmt_points, segments.RFMT_C, 10),
+        (segments.rfm_elbow_raw_job, raw_points, segments.RFM_C, 20),
+    ]
+    for job, x, c_cols, top in cases:
+        elbow = job(spark, data).toPandas()
+        assert sorted(elbow.k.unique()) == list(range(1, top + 1))
+        for k, part in elbow.sort_values(["k", "cluster"]).groupby("k"):
+            assert part.cluster.tolist() == list(range(k))
+            _check_fixed_point(x, part[c_cols].to_numpy(float), part["size"], part["cost"].tolist())
+    one = elbow[elbow.k == 1].iloc[0]
+    assert one["cost"] == pytest.approx(len(raw_points) * raw_points.var(axis=0).sum(), rel=1e-9)
