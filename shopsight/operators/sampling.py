@@ -2,20 +2,34 @@
 
 ``DataFrame.sample(withReplacement=True)`` draws a Poisson number of copies
 per row from a per-partition random stream: the sample size varies and the
-rows depend on how the input is partitioned.  Here every draw ``i`` of the
-``m = round(fraction x n)`` draws picks the row ranked
-``xxhash64(seed, i) mod n`` in key order, so the sample has exactly ``m``
-rows, each draw is uniform over the rows, and the result depends only on
-the seed and the data.  Row ranks come from the distributed rank operator
-and the draws meet the rows in an ordinary shuffle join.
+rows depend on how the input is partitioned.  Here the sample has exactly
+``m = round(fraction x n)`` rows, each an independent uniform draw over the
+rows, and the result depends only on the seed and the data:
+
+1. every row goes to a bucket by a hash of its key, and the rows per
+   bucket are counted (one small table: a row per bucket);
+2. how many of the m draws land in each bucket is one multinomial draw
+   with the bucket sizes as weights, made with a seeded generator on that
+   small table - m iid uniform draws over all rows split across buckets
+   exactly so;
+3. inside a bucket, draw ``j`` picks the row numbered
+   ``xxhash64(seed, bucket, j) mod size`` in key order, and the draws meet
+   the numbered rows in an ordinary shuffle join.
+
+The number of buckets grows with the row count (about a million rows per
+bucket at most), so numbering rows inside a bucket never needs a task
+larger than that, and no step holds all rows in one task or on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.operators.quantiles import value_ranks
+ROWS_PER_BUCKET = 1_000_000
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -23,21 +37,45 @@ def sample_size(n: int, fraction: float) -> int:
     return int(round(fraction * n))
 
 
+def _bucket_count(df: DataFrame, n: int) -> int:
+    try:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        parts = 200
+    return max(1, parts, math.ceil(n / ROWS_PER_BUCKET))
+
+
 def sample_with_replacement(df: DataFrame, key: str, fraction: float = 0.2, seed: int = 1) -> DataFrame:
     """Exactly ``round(fraction x n)`` independent uniform draws of the rows of ``df``.
 
     ``key`` must identify a row; rows may be drawn several times or not at all.
     """
-    ranked = value_ranks(df.select(key), key).select(key, "rank0", "n")
-    n_row = ranked.agg(F.max("n").alias("n")).first()
-    n = int(n_row["n"] or 0)
-    m = sample_size(n, fraction)
     spark = df.sparkSession
+    n = df.select(key).count()
+    m = sample_size(n, fraction)
     if m == 0:
         return df.limit(0)
-    draws = spark.range(m).select(
-        F.col("id").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n)).alias("rank0"),
+    buckets = _bucket_count(df, n)
+    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(key)), F.lit(buckets)).cast("int")
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = sorted(
+        (int(r["_bucket"]), int(r["size"]))
+        for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("size")).collect()
+    )
+    rng = np.random.default_rng([int(seed), 0x5A4D])
+    weights = np.array([s for _, s in sizes], dtype=float)
+    per_bucket = rng.multinomial(m, weights / weights.sum())
+    plan = spark.createDataFrame(
+        [(b, s, int(k)) for (b, s), k in zip(sizes, per_bucket) if k > 0],
+        "_bucket int, _size long, _draws long",
+    )
+    draws = plan.select(
+        "_bucket", "_size", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_draws"))).alias("_j")
+    ).select(
+        "_bucket",
+        F.pmod(F.xxhash64(F.lit(int(seed)), F.col("_bucket"), F.col("_j")), F.col("_size")).alias("_row"),
+    )
+    numbered = tagged.withColumn(
+        "_row", (F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1).cast("long")
     )
-    numbered = ranked.select(key, "rank0").join(df, key)
-    return draws.join(numbered, "rank0").drop("rank0")
+    return draws.join(numbered, ["_bucket", "_row"]).drop("_bucket", "_row")
