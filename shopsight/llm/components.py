@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.tables import stored
 
+#: Rows of three numbers that may go to every executor, about 12 MB.  Beyond it both sides are shuffled.
+BROADCAST_ROWS = 500_000
+
 
 def _flattened(parent: DataFrame) -> DataFrame:
     """Follow (node, root) pointers to their ends by pointer doubling."""
@@ -75,7 +78,8 @@ def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
     """
     ends = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("n"))
     ends = stored(ends.where("low < high"), "buckets")
-    crowded = members.join(ends.where("n > 2").select("bucket", "low", "high"), "bucket")
+    wide = ends.where("n > 2").select("bucket", "low", "high")
+    crowded = members.join(F.broadcast(wide) if wide.count() <= BROADCAST_ROWS else wide, "bucket")
     crowded = stored(crowded.select("bucket", "item", "low", "high"), "crowded")
     pairs = (
         ends.select(F.col("low").alias("a"), F.col("high").alias("b"))
