@@ -66,12 +66,11 @@ def paragraph_starts(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found) & low).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word, of the shingle at each word, and the first word of each text."""
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the shingle at each word, and the first word of each text."""
     data, offsets = joined_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
-    words = span_hashes(data, starts, ends)
-    return words, run_hashes(words, SHINGLE), first
+    return run_hashes(span_hashes(data, starts, ends), SHINGLE), first
 
 
 def paragraph_anchors(docs: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def paragraph_anchors(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            _, shingles, first = _shingles(batch.column("text"))
+            shingles, first = _shingles(batch.column("text"))
             at = paragraph_starts(shingles, first)
             text = np.searchsorted(first, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
@@ -94,7 +93,7 @@ def paragraph_anchors(docs: DataFrame) -> DataFrame:
 def shared_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs whose first shingle also starts one of another document, with hashes of their shingles.
 
-    ``content`` is a hash of all their words.
+    ``content`` is a hash of their set of shingles.
     """
     anchors = stored(paragraph_anchors(docs), "anchors")
     owners = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -104,13 +103,16 @@ def shared_paragraphs(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, shingles, first = _shingles(batch.column("text"))
+            shingles, first = _shingles(batch.column("text"))
             starts = batch.column("starts")
             text = np.repeat(np.arange(len(starts)), np.diff(starts.offsets.to_numpy()))
             start = starts.flatten().to_numpy()
             at = first[text] + start
             inside = shingles[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-            content = run_hashes(words, PARAGRAPH)[at] if len(at) else np.zeros(0, np.uint64)
+            # A hash of the set: repeated shingles count once, in any order.
+            ordered = np.sort(inside, axis=1)
+            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
+            content = mixed(mixed(ordered).sum(1, dtype=np.uint64))
             flat = pa.array((inside >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())
             offsets = pa.array(np.arange(len(at) + 1, dtype=np.int32) * inside.shape[1])
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +148,7 @@ def _banded(contents: DataFrame, bands: int, rows: int) -> DataFrame:
     return contents.mapInArrow(file, "bucket long, item long")
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 4) -> DataFrame:
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95, rows: int = 6) -> DataFrame:
     """Passages that another document holds too and that should go.
 
     Paragraphs are near-equal from a Jaccard ``similarity`` of their five-word
@@ -174,10 +176,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     roots = bucket_components(_banded(contents, tune_bands(similarity, recall, rows), rows), similar)
     placed = found.select("doc_id", "start", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
-    placed = stored(placed.select("doc_id", "start", F.coalesce("root", "content").alias("component_id")), "placed")
+    placed = placed.select("doc_id", "start", F.coalesce("root", "content").alias("component_id")).distinct()
+    placed = stored(placed, "placed")
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
     keepers = stored(keepers.where("kept_doc_id < other").drop("other"), "keepers")
-    going = placed.join(keepers, "component_id").where("doc_id <> kept_doc_id").distinct()
+    going = placed.join(keepers, "component_id").where("doc_id <> kept_doc_id")
     # Paragraphs less than a passage's free room apart belong to one passage.
     in_text = Window.partitionBy("doc_id").orderBy("start", "component_id")
     gap = F.col("start") - F.lag("start").over(in_text) > PASSAGE - PARAGRAPH + 1
