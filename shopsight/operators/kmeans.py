@@ -48,7 +48,6 @@ from pyspark.sql import functions as F
 
 CANDIDATES = 4096
 WARM_SAMPLE = 32768
-SUM_TYPE = "decimal(38,14)"
 
 
 @dataclass
@@ -189,70 +188,61 @@ def _farthest(points: DataFrame, cols: Sequence[str], centres: list[tuple[float,
     return [tuple(float(r[c]) for c in cols) for r in rows]
 
 
-def _batch_labels(cols: tuple[str, ...], plan: list[tuple[int, list[tuple[float, ...]]]]):
-    """Per Arrow batch: each point's nearest centre and squared distance for every k.
+#: Fractions of a unit in which the digits after the point are summed.
+FRACTION = 1 << 40
 
-    Distances use the same arithmetic as ``nearest`` (a left-to-right sum of
-    squared differences), and ``argmin`` takes the first of equal distances,
-    so labels agree with ``assign_clusters``.  The output keeps one row per
-    point, with the labels and distances of all k as two arrays.
+
+def _batch_sums(cols: tuple[str, ...], plan: list[tuple[int, list[tuple[float, ...]]]]):
+    """Arrow function: per batch and cluster of every k, the points, their cost and coordinate sums.
+
+    A coordinate is split into its nearest whole number and a fixed-point
+    rest.  Both are summed as integers, so the totals don't depend on how the
+    points are spread over batches and tasks.
     """
     import pyarrow as pa
 
-    centres = [np.array(c, dtype=float) for _, c in plan]
-    width = len(centres)
+    centres = [(k, np.array(c, dtype=float)) for k, c in plan]
+    names = ["k", "cluster", "n", "cost", *[f"{part}{i}" for i in range(len(cols)) for part in ("_w", "_f")]]
 
     def run(batches):
         for rb in batches:
-            x = np.column_stack(
-                [rb.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(len(cols))]
-            ) if rb.num_rows else np.zeros((0, len(cols)))
-            n = len(x)
-            labels = np.zeros((n, width), dtype=np.int32)
-            dists = np.zeros((n, width), dtype=float)
-            for idx, c in enumerate(centres):
-                d2 = np.zeros((n, len(c)))
+            if not rb.num_rows:
+                continue
+            x = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(len(cols))])
+            whole = np.rint(x)
+            parts = np.stack((whole, np.rint((x - whole) * FRACTION)), 2).reshape(len(x), -1).astype(np.int64)
+            for k, c in centres:
+                d2 = np.zeros((len(x), len(c)))
                 for i in range(len(cols)):
                     diff = x[:, i : i + 1] - c[None, :, i]
                     d2 = d2 + diff * diff
-                if n:
-                    lab = d2.argmin(axis=1)
-                    labels[:, idx] = lab
-                    dists[:, idx] = d2[np.arange(n), lab]
-            offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [rb.column(i) for i in range(len(cols))]
-                + [
-                    pa.ListArray.from_arrays(offsets, pa.array(labels.ravel())),
-                    pa.ListArray.from_arrays(offsets, pa.array(dists.ravel())),
-                ],
-                names=[*cols, "_labels", "_dists"],
-            )
+                label = d2.argmin(axis=1)
+                found = np.unique(label)
+                order = np.argsort(label, kind="stable")
+                starts = np.searchsorted(label[order], found)
+                sums = np.add.reduceat(parts[order], starts, axis=0)
+                cost = np.add.reduceat(d2[order, label[order]], starts)
+                columns = [np.full(len(found), k), found, np.bincount(label)[found]]
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(v.astype(np.int64)) for v in columns], pa.array(cost), *[pa.array(v) for v in sums.T.copy()]],
+                    names=names,
+                )
 
     return run
 
 
 def _iteration_sums(points: DataFrame, cols: tuple[str, ...], plan) -> DataFrame:
-    """One Lloyd pass for every k of ``plan``: ``(k, cluster, n, cost, _s0..)`` rows.
+    """One Lloyd pass for every k of ``plan``: ``(k, cluster, n, cost, _w0, _f0, ..)`` rows.
 
-    Coordinates are summed as exact decimals after the labels come back, so
-    the new centres depend neither on partitioning nor on merge order.
+    Each batch gives one row per cluster, so what is shuffled doesn't grow with the points.
     """
-    schema = ", ".join(f"`{c}` double" for c in cols) + ", _labels array<int>, _dists array<double>"
-    labelled = points.mapInArrow(_batch_labels(cols, plan), schema)
-    ks = F.array(*[F.lit(k) for k, _ in plan])
-    exploded = labelled.select(
-        *cols, F.posexplode("_labels").alias("_pos", "cluster"), "_dists"
-    ).select(
-        *cols,
-        F.element_at(ks, F.col("_pos") + 1).alias("k"),
-        "cluster",
-        F.element_at("_dists", F.col("_pos") + 1).alias("d"),
-    )
-    return exploded.groupBy("k", "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("d").alias("cost"),
-        *[F.sum(F.col(c).cast(SUM_TYPE)).alias(f"_s{i}") for i, c in enumerate(cols)],
+    parts = [f"{part}{i}" for i in range(len(cols)) for part in ("_w", "_f")]
+    schema = "k long, cluster long, n long, cost double, " + ", ".join(f"{p} long" for p in parts)
+    sums = points.mapInArrow(_batch_sums(cols, plan), schema)
+    return sums.groupBy("k", "cluster").agg(
+        F.sum("n").alias("n"),
+        F.sum("cost").alias("cost"),
+        *[F.sum(F.col(p).cast("decimal(28,0)")).alias(p) for p in parts],
     )
 
 
@@ -261,14 +251,14 @@ def kmeans_sweep(
     cols: Sequence[str],
     ks: Sequence[int],
     seed: int = 1,
-    max_iter: int = 1000,
+    max_iter: int | None = None,
     candidates: int = CANDIDATES,
     warm_sample: int = WARM_SAMPLE,
 ) -> dict[int, KMeansFit]:
     """Fit k-means for every k in ``ks`` on the rows of ``df`` (nulls dropped).
 
     All k iterate in the same passes over the data; each k stops at its own
-    fixed point.
+    fixed point.  With ``max_iter``, a k that needs more passes is an error.
     """
     cols = tuple(cols)
     getcontext().prec = 40
@@ -285,7 +275,9 @@ def kmeans_sweep(
             active[k] = sorted(start)
             fits[k] = KMeansFit(k, cols, [])
         iteration = 0
-        while active and iteration < max_iter:
+        while active:
+            if iteration == max_iter:
+                raise RuntimeError(f"k-means has not converged after {max_iter} passes for k = {sorted(active)}")
             iteration += 1
             plan = [(k, c) for k, c in active.items() if c]
             if not plan:
@@ -306,7 +298,8 @@ def kmeans_sweep(
                         means.append(ctr)
                     else:
                         n = Decimal(int(r["n"]))
-                        means.append(tuple(float(Decimal(r[f"_s{i}"]) / n) for i in range(len(cols))))
+                        total = [r[f"_w{i}"] + r[f"_f{i}"] / FRACTION for i in range(len(cols))]
+                        means.append(tuple(float(t / n) for t in total))
                 if not empty and sorted(means) == centres:
                     fit = fits[k]
                     fit.centres = centres
@@ -328,7 +321,7 @@ def kmeans_sweep(
         points.unpersist()
 
 
-def kmeans_fit(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1, max_iter: int = 1000) -> KMeansFit:
+def kmeans_fit(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1, max_iter: int | None = None) -> KMeansFit:
     """Fit one k-means model; see ``kmeans_sweep``."""
     return kmeans_sweep(df, cols, [k], seed, max_iter)[k]
 

@@ -145,16 +145,18 @@ def profile_top_values(df: DataFrame, n: int = 10) -> DataFrame:
     The rank filter is applied inside each map task before the shuffle to
     the final ranking, so each task forwards at most ``n`` values per column.
     """
-    texts = df.select(*[as_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    # The exact value counts; its display text may be shorter (times are shown in seconds).
+    shown = lambda f: F.struct(as_text(F.col(f.name), f.dataType).alias("shown"), F.col(f.name).cast("string").alias("exact"))
+    texts = df.select(*[F.when(F.col(f.name).isNotNull(), shown(f)).alias(f.name) for f in df.schema.fields])
     counted = (
         texts.unpivot([], df.columns, "column_name", "value")
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        .groupBy("column_name", F.col("value.shown").alias("value"), F.col("value.exact").alias("exact"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     ranked = counted.withColumn(
         "rank",
-        F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))),
+        F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"), F.asc("exact"))),
     ).where(F.col("rank") <= n)
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
     return join_single_row(ranked, rows).select(

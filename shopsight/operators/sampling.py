@@ -29,7 +29,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 50_000
+MOST_BUCKETS = 20_000
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -37,12 +38,9 @@ def sample_size(n: int, fraction: float) -> int:
     return int(round(fraction * n))
 
 
-def _bucket_count(df: DataFrame, n: int) -> int:
-    try:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    except ValueError:
-        parts = 200
-    return max(1, parts, math.ceil(n / ROWS_PER_BUCKET))
+def _bucket_count(n: int) -> int:
+    """Buckets for ``n`` rows: about 50,000 rows each, and at most 20,000 buckets."""
+    return max(1, math.ceil(n / max(ROWS_PER_BUCKET, math.ceil(n / MOST_BUCKETS))))
 
 
 def sample_with_replacement(df: DataFrame, key: str, fraction: float = 0.2, seed: int = 1) -> DataFrame:
@@ -55,7 +53,7 @@ def sample_with_replacement(df: DataFrame, key: str, fraction: float = 0.2, seed
     m = sample_size(n, fraction)
     if m == 0:
         return df.limit(0)
-    buckets = _bucket_count(df, n)
+    buckets = _bucket_count(n)
     bucket = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(key)), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     sizes = sorted(

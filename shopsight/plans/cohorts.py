@@ -61,8 +61,9 @@ def lines_with_cohort(raw: DataFrame) -> DataFrame:
     """Every distinct line with its customer's cohort month and calendar index.
 
     Guest lines keep null cohort columns.  They skip the join entirely, so
-    the null key never piles up in one task; the customer side is joined
-    on ``customer_id`` and adaptive execution splits a hot customer.
+    the null key never piles up in one task.  The customers' cohort months
+    are checkpointed, so both sides of the join on ``customer_id`` are plain
+    shuffles, in which adaptive execution can split a hot customer.
     """
     lines = distinct_lines(raw, ["customer_id", "invoice_date"])
     first = (
@@ -70,6 +71,7 @@ def lines_with_cohort(raw: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(month_start(F.min("invoice_date")).alias("cohort_month"))
     )
+    first = checkpoint_lineage(first)
     known = lines.where(F.col("customer_id").isNotNull()).join(first, "customer_id")
     guests = lines.where(F.col("customer_id").isNull()).withColumn("cohort_month", F.lit(None).cast("date"))
     both = known.unionByName(guests)
@@ -112,7 +114,7 @@ def cohort_rollup(raw: DataFrame) -> DataFrame:
     return cells.groupBy("cohort_group", "invoice_period").agg(
         F.count_distinct("customer_id").alias("total_users"),
         F.count_distinct("invoice_no").alias("total_orders"),
-        F.sum("_charges").alias("total_charges"),
+        F.sum("_charges").cast("decimal(22,2)").alias("total_charges"),
     )
 
 
@@ -121,7 +123,7 @@ def cohort_revenue_rollup(raw: DataFrame) -> DataFrame:
     cells = _with_cohort_group(_cohort_cells(raw))
     return cells.groupBy("cohort_group", "invoice_period").agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("_revenue").alias("revenue"),
+        F.sum("_revenue").cast("decimal(33,2)").alias("revenue"),
         F.sum(F.when(starts_with_c(), F.col("_lines")).otherwise(F.lit(0))).cast("bigint").alias("cancelled_lines"),
     )
 
@@ -239,32 +241,33 @@ def cohort_line_averages(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_calendar_retention(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Calendar retention with HyperLogLog++ estimates of the distinct customers.
+def _estimated_customers() -> F.Column:
+    """Estimated distinct customers from a mergeable sketch, exact for small groups."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(14))).cast("double")
 
-    Cohort membership stays exact (a per-customer minimum, an algebraic
-    aggregate); the per-cell distinct counts become mergeable sketches, so
-    no step needs a shuffle keyed by customer and month.
+
+def approx_calendar_retention(raw: DataFrame) -> DataFrame:
+    """Calendar retention with estimated distinct customers.
+
+    Lines shrink to distinct (customer, month) pairs before anything is
+    joined.  Cohort membership stays exact, and the distinct counts of the
+    cells are mergeable sketches.
     """
-    known = raw.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", month_start("invoice_date").alias("month")
-    )
-    first = known.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    tagged = known.join(first, "customer_id")
-    cells = tagged.groupBy(
+    pairs = customer_months(raw)
+    cells = pairs.groupBy(
         "cohort_month", cohort_index("month", "cohort_month").alias("cohort_index")
-    ).agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"))
+    ).agg(_estimated_customers().alias("customers"))
     return _with_retention_pct(cells).select(
         "cohort_month", "cohort_index", "customers", "cohort_size", "retention_pct"
     )
 
 
-def approx_monthly_customers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active customers per month (HyperLogLog++ sketches)."""
+def approx_monthly_customers(raw: DataFrame) -> DataFrame:
+    """Estimated distinct active customers per month (mergeable sketches)."""
     return (
         raw.where(F.col("customer_id").isNotNull())
         .groupBy(month_start("invoice_date").alias("month"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
+        .agg(_estimated_customers().alias("customers_estimate"))
     )
 
 

@@ -174,7 +174,7 @@ def line_rule_checks() -> dict[str, F.Column]:
         "negative_price": F.col("unit_price") < 0,
         "sign_mismatch": (credit & (F.col("quantity") > 0))
         | (~credit & (F.col("quantity") < 0) & (F.coalesce(F.col("stock_code"), F.lit("")) != "DISC")),
-        "bad_invoice_no": ~F.coalesce(F.col("invoice_no").rlike("^C?[0-9]+$"), F.lit(False)),
+        "bad_invoice_no": ~F.coalesce(F.col("invoice_no").rlike("^C?[0-9]+\\z"), F.lit(False)),
         "null_description": F.col("description").isNull()
         | F.col("description").rlike("^(?U)\\s*$"),
     }

@@ -72,10 +72,11 @@ def read_invoice_stream(
 def distinct_lines(raw: DataFrame, cols: Sequence[str] = (), key: str = "index_no") -> DataFrame:
     """One row per line: the ``key`` column and ``cols``, repeats dropped.
 
+    Rows that share ``key`` are copies of one row, equal in every column.
     Only the requested columns are shuffled, so the scan reads just those.
     """
     wanted = [key] + [c for c in cols if c != key]
-    return raw.select(*wanted).dropDuplicates([key])
+    return raw.select(*wanted).distinct()
 
 
 def to_clean_lines(raw: DataFrame) -> DataFrame:

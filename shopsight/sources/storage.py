@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows that one task writes into one file of a partitioned table.
+ROWS_PER_FILE = 2_000_000
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -51,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (a table of several files), false for a single file."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it is missing)."""
     fs, hpath = _fs(spark, path)
@@ -94,17 +104,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
 
 
 def distinct_by_partition(
-    df: DataFrame, part_col: str, key: str, files_per_partition: int = 1
+    df: DataFrame, part_col: str, key: str, files_per_partition: int | None = None
 ) -> DataFrame:
     """Drop repeats of ``key`` and lay rows out for a write partitioned by ``part_col``.
 
     Rows are hash-partitioned by the output partition and a bucket of the
     key, and repeats are dropped within that layout (copies of a key share
     its partition value), so one shuffle both deduplicates and gives every
-    output partition exactly ``files_per_partition`` files.  Raise
-    ``files_per_partition`` for large partitions, so no single task writes a
-    whole one.
+    output partition exactly ``files_per_partition`` files.  By default that
+    follows from the largest partition, so no task writes more than about
+    ``ROWS_PER_FILE`` rows.
     """
+    if files_per_partition is None:
+        largest = df.groupBy(part_col).count().agg(F.max("count")).first()[0] or 0
+        files_per_partition = -(-largest // ROWS_PER_FILE) or 1
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(int(files_per_partition)))
     laid = df.withColumn("_file", bucket).repartition(part_col, "_file")
     return laid.dropDuplicates([part_col, "_file", key]).drop("_file")

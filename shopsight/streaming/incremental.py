@@ -20,7 +20,7 @@ run recomputes from the whole line history.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ from shopsight.sources.storage import (
 )
 
 DAY = "load_day"
+#: Load days merged and logged together; a stopped run repeats at most these.
+DAYS_PER_COMMIT = 100
 
 
 def load_days(raw: DataFrame) -> list[dt.date]:
@@ -67,31 +69,41 @@ def merge_load_days(
     table_path: str,
     progress_path: str,
     days: list[dt.date] | None = None,
-    days_per_commit: int | None = None,
-    files_per_day: int = 1,
+    days_per_commit: int | None = DAYS_PER_COMMIT,
+    files_per_day: int | None = None,
+    then: Callable[[list[dt.date]], None] | None = None,
 ) -> list[dt.date]:
     """Merge unmerged load days of ``raw`` into the clean line table; returns them.
 
     ``days`` limits the run to those days (already merged ones are skipped,
     so rerunning a merged day is a no-op).  Each commit overwrites the
-    partitions of its days, then records them in the progress log; by
-    default all pending days go in one commit (each day is still its own
-    partition, so the result equals merging them one at a time), and
-    ``days_per_commit=1`` merges strictly one day per commit.
+    partitions of its days, calls ``then`` with them for what depends on the
+    new lines, and records the days last.  A run that stops in between
+    repeats at most one commit.  ``files_per_day`` follows from the largest
+    day unless given, so one large day is written by several tasks.
     """
     spark = raw.sparkSession
     wanted = load_days(raw) if days is None else sorted(days)
     done = merged_days(spark, progress_path)
     pending = [d for d in wanted if d not in done]
     for chunk in _chunks(pending, days_per_commit):
-        batch = to_clean_lines(raw.where(F.to_date("loaded_at").isin(chunk))).withColumn(DAY, F.to_date("loaded_at"))
-        lines = distinct_by_partition(batch, DAY, "line_id", files_per_day)
-        overwrite_partitions(lines, table_path, [DAY])
-        log = spark.createDataFrame([(d, dt.datetime.now()) for d in chunk], f"{DAY} date, merged_at timestamp")
-        overwrite_partitions(log.withColumn("merged_day", F.col(DAY)), progress_path, ["merged_day"])
+        # The range reaches the scan; the days then pick from it.
+        within = (F.col("loaded_at") >= F.lit(chunk[0])) & (F.col("loaded_at") < F.lit(chunk[-1] + dt.timedelta(days=1)))
+        new = raw.where(within & F.to_date("loaded_at").isin(chunk))
+        batch = to_clean_lines(new).withColumn(DAY, F.to_date("loaded_at"))
+        overwrite_partitions(distinct_by_partition(batch, DAY, "line_id", files_per_day), table_path, [DAY])
+        if then:
+            then(chunk)
+        _record(spark, chunk, progress_path)
     return pending
 
 
+def _record(spark: SparkSession, days: list[dt.date], progress_path: str) -> None:
+    """Write the days into a progress log; writing a day again changes nothing but its time."""
+    log = spark.createDataFrame([(d, dt.datetime.now()) for d in days], f"{DAY} date, merged_at timestamp")
+    overwrite_partitions(log.coalesce(1).withColumn("merged_day", F.col(DAY)), progress_path, ["merged_day"])
+
+
 def read_line_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The clean line table kept by ``merge_load_days`` (partition column dropped)."""
     return spark.read.parquet(table_path).select(*CLEAN_LINE_COLUMNS)
@@ -101,19 +113,22 @@ def merge_customer_totals(
     raw: DataFrame,
     out_dir: str,
     days: list[dt.date] | None = None,
-    days_per_commit: int | None = None,
+    days_per_commit: int | None = DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Merge load days into per-customer totals; returns the customer table.
 
     Layout under ``out_dir``: ``lines`` (the merged line table, which tracks
     the merged line ids), ``lines_progress``, ``deltas`` (per load day and
-    customer) and ``customers`` (the fold of all deltas).
+    customer), ``customers`` (the fold of all deltas) and
+    ``customers_progress`` (the days folded into it).  A day is logged only
+    after its deltas are written, and the fold is repeated until its log
+    holds every merged day, so a stop at any point is made up for by the next run.
     """
     spark = raw.sparkSession
     lines_path, progress = f"{out_dir}/lines", f"{out_dir}/lines_progress"
     deltas_path, customers_path = f"{out_dir}/deltas", f"{out_dir}/customers"
-    merged = merge_load_days(raw, lines_path, progress, days, days_per_commit)
-    for chunk in _chunks(merged, days_per_commit):
+
+    def write_deltas(chunk: list[dt.date]) -> None:
         day_lines = spark.read.parquet(lines_path).where(F.col(DAY).isin(chunk) & F.col("customer_id").isNotNull())
         delta = day_lines.groupBy(DAY, "customer_id").agg(
             F.min("invoice_ts").alias("first_purchase_ts"),
@@ -122,13 +137,19 @@ def merge_customer_totals(
             F.sum(line_total()).alias("monetary_value"),
         )
         overwrite_partitions(delta.repartition(DAY), deltas_path, [DAY])
-    if merged or not committed(spark, customers_path):
-        if path_exists(spark, deltas_path):
-            folded = spark.read.parquet(deltas_path).groupBy("customer_id").agg(
-                F.min("first_purchase_ts").alias("first_purchase_ts"),
-                F.max("last_purchase_ts").alias("last_purchase_ts"),
-                F.sum("frequency").cast("bigint").alias("frequency"),
-                F.sum("monetary_value").cast("decimal(33,2)").alias("monetary_value"),
-            )
-            write_table(folded, customers_path)
+
+    merge_load_days(raw, lines_path, progress, days, days_per_commit, then=write_deltas)
+    folded_log = f"{out_dir}/customers_progress"
+    merged = merged_days(spark, progress)
+    unfolded = sorted(merged - merged_days(spark, folded_log))
+    if (unfolded or not committed(spark, customers_path)) and path_exists(spark, deltas_path):
+        folded = spark.read.parquet(deltas_path).groupBy("customer_id").agg(
+            F.min("first_purchase_ts").alias("first_purchase_ts"),
+            F.max("last_purchase_ts").alias("last_purchase_ts"),
+            F.sum("frequency").cast("bigint").alias("frequency"),
+            F.sum("monetary_value").cast("decimal(33,2)").alias("monetary_value"),
+        )
+        write_table(folded, customers_path)
+        if unfolded:
+            _record(spark, unfolded, folded_log)
     return spark.read.parquet(customers_path)

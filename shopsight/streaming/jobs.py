@@ -14,11 +14,17 @@ from shopsight.plans.cohorts import CALENDAR_COHORT_RETENTION_SQL
 from shopsight.plans.invoices import CLEAN_INVOICE_LINES_SQL
 from shopsight.plans.rfm import RFM_METRICS_SQL, YEAR_END_SNAPSHOT
 from shopsight.sources.invoices import read_invoice_lines
-from shopsight.sources.storage import run_dir, table_path
+from shopsight.sources.storage import is_folder, run_dir, table_path
 from shopsight.streaming import feed
 from shopsight.streaming.incremental import merge_customer_totals, merge_load_days, read_line_table
 
-FEED_FILE = "invoice_lines.parquet"
+
+def _feed(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
+    """Where a stream finds the feed: the table's own folder, or its single file beside other tables."""
+    path = table_path(data_dir, "invoice_lines")
+    if is_folder(spark, path):
+        return {"source": path, "file_glob": None}
+    return {"source": data_dir, "file_glob": "invoice_lines.parquet"}
 
 
 def merge_invoice_batches_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,28 +45,28 @@ def incremental_rfm_upsert_job(spark: SparkSession, data_dir: str, out_dir: str
 def stream_invoice_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed as a stream into the clean line table."""
     out = out_dir or run_dir(spark, "stream_invoice_lines")
-    feed.run_stream(spark, data_dir, out, feed.ingest_batch(out), file_glob=FEED_FILE, name="ingest")
+    feed.run_stream(spark, out_dir=out, **_feed(spark, data_dir), handle=feed.ingest_batch(out), name="ingest")
     return feed.ingested_lines(spark, out)
 
 
 def streaming_daily_revenue_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily lines, invoices and revenue kept current from the streamed feed."""
     out = out_dir or run_dir(spark, "streaming_daily_revenue")
-    feed.run_stream(spark, data_dir, out, feed.daily_revenue_batch(out), file_glob=FEED_FILE, name="daily")
+    feed.run_stream(spark, out_dir=out, **_feed(spark, data_dir), handle=feed.daily_revenue_batch(out), name="daily")
     return feed.publish(feed.daily_revenue(spark, out), f"{out}/daily_revenue")
 
 
 def streaming_rfm_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-customer RFM kept current from the streamed feed (year-end snapshot)."""
     out = out_dir or run_dir(spark, "streaming_rfm")
-    feed.run_stream(spark, data_dir, out, feed.rfm_batch(out), file_glob=FEED_FILE, name="rfm")
+    feed.run_stream(spark, out_dir=out, **_feed(spark, data_dir), handle=feed.rfm_batch(out), name="rfm")
     return feed.publish(feed.streamed_rfm(spark, out, YEAR_END_SNAPSHOT), f"{out}/customer_rfm")
 
 
 def streaming_cohort_activity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cohort-by-month active customer counts kept current from the streamed feed."""
     out = out_dir or run_dir(spark, "streaming_cohort_activity")
-    feed.run_stream(spark, data_dir, out, feed.cohort_batch(out), file_glob=FEED_FILE, name="cohorts")
+    feed.run_stream(spark, out_dir=out, **_feed(spark, data_dir), handle=feed.cohort_batch(out), name="cohorts")
     return feed.publish(feed.cohort_activity(spark, out), f"{out}/cohort_activity")
 
 

@@ -142,4 +142,4 @@ def test_approximate_variants_stay_close(spark, data):
     est = cohorts.approx_calendar_retention_job(spark, data).toPandas()
     both = ret.merge(est, on=["cohort_month", "cohort_index"], suffixes=("", "_est"))
     assert len(both) == len(ret)
-    assert np.allclose(both.customers_est, both.customers, rtol=0.05, atol=2)
+    assert np.allclose(both.customers_est, both.customers, rtol=0.05, atol=0)
