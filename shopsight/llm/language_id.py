@@ -131,7 +131,8 @@ def identify_language(model: LanguageModel, text: str = "text") -> F.Column:
             [pa.array(langs, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["lang", "score"]
         )
 
-    return identify(F.col(text).cast("string"))
+    # Filters on the result then stay above it, so that it is computed once.
+    return identify.asNondeterministic()(F.col(text).cast("string"))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

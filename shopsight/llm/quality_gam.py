@@ -174,6 +174,8 @@ def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     def score(*features: pa.Array) -> pa.Array:
         return pa.array(model.score(np.array([x.to_numpy(zero_copy_only=False) for x in features])))
 
+    # Filters on the score then stay above it, so that it is computed once.
+    score = score.asNondeterministic()
     statistics = text_statistics(docs, keep_rows=True)
     return statistics.select("row", score(*[F.expr(sql).cast("double") for sql in FEATURES.values()]).alias("score"))
 

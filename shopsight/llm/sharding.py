@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.llm.tables import stored
@@ -113,9 +113,14 @@ def hilbert_shards(
     # The id that Spark gives a row is its partition's number and its place there.
     ordered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "shard-order")
     part = F.shiftright("row", 33).alias("part")
-    parts = ordered.groupBy(part).agg(F.count("*").alias("n")).crossJoin(ordered.agg(F.count("*").alias("total")))
-    before = F.sum("n").over(_in_order()) - F.col("n")
-    ranked = ordered.withColumn("part", part).join(parts.select("part", "total", before.alias("before")), "part")
+    # One row per partition: the rows before it, and the total.
+    parts = ordered.groupBy(part).agg(F.count("*").alias("n"))
+    up_to = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = parts.select(
+        "part", (F.sum("n").over(up_to) - F.col("n")).alias("before"), F.sum("n").over(everywhere).alias("total")
+    )
+    ranked = ordered.withColumn("part", part).join(parts, "part")
     ranked = ranked.withColumn("rank", F.expr("before + (row & ((1L << 33) - 1))"))
     ranked = ranked.withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)"))
     return ranked.select(
@@ -125,12 +130,6 @@ def hilbert_shards(
     )
 
 
-def _in_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def write_shards(docs: DataFrame, path: str, **options) -> None:
     """Write whole documents to ``path``, one folder per shard, each file a run of the curve."""
     kept = tuple(c for c in docs.columns if c not in ("doc_id", "size", "text_crc32", "curve", "shard", "slot"))
