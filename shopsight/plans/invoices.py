@@ -49,6 +49,14 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Remove columns by exact name; a name that doesn't exist is an error."""
+    unknown = [n for n in names if n not in df.columns]
+    if unknown:
+        raise ValueError(f"no such column: {', '.join(unknown)}")
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in names])
+
+
 def head_rows(raw: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct lines by invoice time, then line id.
 
@@ -211,6 +219,11 @@ def distinct_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_counts(_lines(spark, data_dir))
 
 
+def drop_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw line table without the export's row number."""
+    return drop_columns(_lines(spark, data_dir), ["index_no"])
+
+
 def head_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five lines in time order."""
     return head_rows(_lines(spark, data_dir))

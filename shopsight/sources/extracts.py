@@ -41,12 +41,34 @@ def read_rfmt(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RFMT_SCHEMA).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file or folder with a header row; types inferred unless given."""
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header row into the columns of ``schema``, found by name.
+
+    A file without one of the columns, or a value that doesn't fit its type,
+    is an error and never a silent null.  Empty fields are null.
+    """
+    texts = spark.read.option("header", "true").option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in texts.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def typed(f: T.StructField) -> F.Column:
+        value = F.col(f"`{f.name}`").try_cast(f.dataType)
+        problem = F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), F.col(f"`{f.name}`"))
+        unreadable = value.isNull() & F.col(f"`{f.name}`").isNotNull()
+        return F.when(unreadable, F.raise_error(problem).cast(f.dataType)).otherwise(value).alias(f.name)
+
+    return texts.select(*[typed(f) for f in schema.fields])
+
+
+def load_csv_extracts(spark: SparkSession, rfm_path: str, rfmt_path: str) -> DataFrame:
+    """Both per-customer CSV extracts in one typed table; ``extract`` names the one a row came from."""
+    rfm = read_csv(spark, rfm_path, RFM_SCHEMA).withColumn("tenure", F.lit(None).cast("long"))
+    rfmt = read_csv(spark, rfmt_path, RFMT_SCHEMA)
+    columns = [f.name for f in RFMT_SCHEMA.fields]
+    return rfm.select(F.lit("datamart_rfm").alias("extract"), *columns).union(
+        rfmt.select(F.lit("datamart_rfmt").alias("extract"), *columns)
+    )
 
 
 def with_bad_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
