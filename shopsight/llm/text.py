@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once by a task; a longer single text is handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Odd base of the polynomial word hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15

@@ -25,7 +25,7 @@ class WordStore:
     units, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable, blanks: bool, limit: int = 1_000_000):
+    def __init__(self, encode: Callable, blanks: bool, limit: int = 500_000):
         self._encode, self._blanks, self._limit = encode, blanks, limit
         self._clear()
 
@@ -89,9 +89,10 @@ def word_store(path: str, separator: str = "<|endoftext|>") -> WordStore:
         own = {i: tokenizer.encode(words[i], add_special_tokens=False).ids for i in special}
         for i in special:
             words[i] = ""
-        runs = [separator.join([*words[i : i + 1000], ""]) for i in range(0, len(words), 1000)]
+        # A few thousand words at a time: the library's results take much more room than the ids.
         ids = np.concatenate([
-            np.asarray(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+            np.asarray(tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids, np.uint32)
+            for run in (separator.join([*words[i : i + 4000], ""]) for i in range(0, len(words), 4000))
         ])
         stops = np.flatnonzero(ids == end)
         lengths = np.diff(stops, prepend=-1) - 1
