@@ -85,7 +85,7 @@ def train_language_model(docs: DataFrame, max_docs: int = 50_000, smoothing: flo
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches, limit=1 << 20):
+        for batch in text_slices(batches, limit=1 << 18):
             coded = pc.dictionary_encode(batch.column("lang"))
             names, lang = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
             grams, owner, _ = character_grams(batch.column("text"))
@@ -119,7 +119,7 @@ def identify_language(model: LanguageModel, text: str = "text") -> F.Column:
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for batch in text_slices(iter([pa.record_batch([texts], ["text"])]), limit=1 << 20):
+        for batch in text_slices(iter([pa.record_batch([texts], ["text"])]), limit=1 << 18):
             if not model.languages:
                 langs += ["und"] * batch.num_rows
                 scores.append(np.zeros(batch.num_rows))

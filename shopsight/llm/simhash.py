@@ -20,6 +20,9 @@ from shopsight.llm.tables import stored
 from shopsight.llm.text import joined_bytes, text_slices, word_spans
 from shopsight.sources.storage import table_path
 
+#: Fingerprints that one task files under their keys.
+ITEMS_PER_TASK = 20_000
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -110,6 +113,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     items = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    # Every item becomes 64 rows, so small tasks are cut from what reads as a small table.
+    items = items.repartition(items.count() // ITEMS_PER_TASK + 1)
     members = items.select(F.explode(wildcard_keys("fp", max_bits)).alias("bucket"), F.col("fp").alias("item"))
     roots = bucket_components(
         members.select(
