@@ -20,6 +20,11 @@ def round_half_even(col: Column | str, digits: int) -> Column:
     return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def exact_mean(col: str) -> Column:
+    """Mean of a column of amounts, summed as decimals (four places), so row order never changes it."""
+    return F.sum(F.col(col).cast("decimal(28,4)")).cast("double") / F.count(col)
+
+
 def line_total(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
     """Quantity x unit price as an exact decimal; returns and discounts net off."""
     return F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)

@@ -8,18 +8,19 @@
 
 Both first compute a few parameters per column (one aggregate, plus exact
 quartiles for the histogram) and then make one pass over the values.
-The density pass groups equal values first, so integer-valued columns
-shrink to their distinct values before the grid fan-out.
+In the density pass every task adds up the whole grid over its own rows, so
+only one row per column, grid point and task is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsight.operators.quantiles import exact_quantiles
 
@@ -37,11 +38,6 @@ def histogram_bins(n: int, lo: float, hi: float, p25: float, p75: float, max_bin
     return max(1, min(max_bins, math.ceil((hi - lo) / width)))
 
 
-def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    return wide.unpivot([], list(cols), "column_name", "value").where(F.col("value").isNotNull())
-
-
 def _bin_expr(value, edges: list[float]):
     """1 + number of inner edges at or below the value (bins closed on the left)."""
     inner = F.array(*[F.lit(float(v)) for v in edges[1:-1]])
@@ -105,7 +101,6 @@ def kernel_density(df: DataFrame, cols: Sequence[str], names: Sequence[str] | No
                    points: int = GRID_POINTS) -> DataFrame:
     """``(column_name, point, x, density)``: Gaussian KDE on an evenly spaced grid."""
     names = list(names) if names else list(cols)
-    spark: SparkSession = df.sparkSession
     stats = df.agg(
         *[
             F.struct(
@@ -117,7 +112,7 @@ def kernel_density(df: DataFrame, cols: Sequence[str], names: Sequence[str] | No
             for c in cols
         ]
     ).first()
-    params = []
+    grids = []
     for c, name in zip(cols, names):
         st = stats[c]
         n, s = int(st["n"]), st["s"]
@@ -125,38 +120,24 @@ def kernel_density(df: DataFrame, cols: Sequence[str], names: Sequence[str] | No
             continue
         h = s * n ** (-1.0 / 5.0)
         lo, hi = st["lo"] - 3 * h, st["hi"] + 3 * h
-        params.append((c, name, float(lo), float((hi - lo) / (points - 1)), float(h), n))
-    schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("point", T.IntegerType()),
-            T.StructField("x", T.DoubleType()),
-            T.StructField("density", T.DoubleType()),
-        ]
-    )
-    if not params:
-        return spark.createDataFrame([], schema)
-    par = spark.createDataFrame(
-        params, "column_name string, name string, lo double, step double, h double, n bigint"
-    )
-    values = _long(df, [p[0] for p in params]).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    fanned = values.join(F.broadcast(par), "column_name").select(
-        "name", "h", "n", "value", "copies", "lo", "step",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
-    )
-    x = F.col("lo") + F.col("i") * F.col("step")
-    u = (x - F.col("value")) / F.col("h")
-    kern = F.col("copies") * F.exp(F.lit(-0.5) * u * u)
-    summed = fanned.groupBy("name", "i").agg(
-        F.sum(kern).alias("_k"), F.first("h").alias("h"), F.first("n").alias("n"),
-        F.first("lo").alias("lo"), F.first("step").alias("step"),
-    )
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return summed.select(
-        F.col("name").alias("column_name"),
-        (F.col("i") + 1).cast("int").alias("point"),
-        (F.col("lo") + F.col("i") * F.col("step")).alias("x"),
-        (F.col("_k") / norm).alias("density"),
-    )
+        x = lo + np.arange(points) * ((hi - lo) / (points - 1))
+        grids.append((c, name, x, h, n * h * math.sqrt(2 * math.pi)))
+    schema = "column_name string, point int, x double, density double"
+    if not grids:
+        return df.sparkSession.createDataFrame([], schema)
+
+    def curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(grids), points))
+        for batch in batches:
+            for k, (_, _, x, h, _) in enumerate(grids):
+                values, copies = np.unique(batch.column(k).drop_null().to_numpy(), return_counts=True)
+                sums[k] += copies @ np.exp(-0.5 * ((x - values[:, None]) / h) ** 2)
+        for (_, name, x, _, norm), total in zip(grids, sums):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * points), pa.array(np.arange(1, points + 1, dtype=np.int32)), pa.array(x), pa.array(total / norm)],
+                ["column_name", "point", "x", "density"],
+            )
+
+    values = df.select(*[F.col(g[0]).cast("double") for g in grids])
+    parts = values.mapInArrow(curves, schema)
+    return parts.groupBy("column_name", "point", "x").agg(F.sum("density").alias("density"))

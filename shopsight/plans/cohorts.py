@@ -93,12 +93,12 @@ def _cohort_cells(raw: DataFrame) -> DataFrame:
         F.sum("unit_price").alias("_charges"),
         F.sum(line_total()).alias("_revenue"),
         F.count(F.lit(1)).alias("_lines"),
-        F.min("invoice_date").alias("_first"),
     )
 
 
-def _with_cohort_group(cells: DataFrame) -> DataFrame:
-    first = cells.groupBy("customer_id").agg(invoice_period(F.min("_first")).alias("cohort_group"))
+def _with_cohort_group(raw: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each customer's cohort; both sides of the join are plain shuffles, so a hot customer can be split."""
+    first = checkpoint_lineage(first_purchase_cohort(raw).select("customer_id", "cohort_group"))
     return cells.join(first, "customer_id")
 
 
@@ -110,7 +110,7 @@ def cohort_rollup(raw: DataFrame) -> DataFrame:
     Lines are pre-aggregated per invoice before the cohort join, which
     shrinks the join input by the number of lines per invoice.
     """
-    cells = _with_cohort_group(_cohort_cells(raw))
+    cells = _with_cohort_group(raw, _cohort_cells(raw))
     return cells.groupBy("cohort_group", "invoice_period").agg(
         F.count_distinct("customer_id").alias("total_users"),
         F.count_distinct("invoice_no").alias("total_orders"),
@@ -120,7 +120,7 @@ def cohort_rollup(raw: DataFrame) -> DataFrame:
 
 def cohort_revenue_rollup(raw: DataFrame) -> DataFrame:
     """Per cohort and invoice month: customers, net revenue and cancelled lines."""
-    cells = _with_cohort_group(_cohort_cells(raw))
+    cells = _with_cohort_group(raw, _cohort_cells(raw))
     return cells.groupBy("cohort_group", "invoice_period").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("_revenue").cast("decimal(33,2)").alias("revenue"),
@@ -284,11 +284,7 @@ def cohort_counts_pivot(raw: DataFrame, indexes: list[int] = HEATMAP_INDEXES) ->
 
 def retention_heatmap(raw: DataFrame, indexes: list[int] = HEATMAP_INDEXES) -> DataFrame:
     """Percentage retention per cohort month and calendar index, with month labels."""
-    pct = calendar_cohort_retention(raw)
-    wide = _pivot_indexes(pct.where(F.col("cohort_index").isin(indexes)), "cohort_month", "cohort_index",
-                          "retention_pct", indexes)
-    months = pct.select("cohort_month").distinct()
-    wide = months.join(wide, "cohort_month", "left")
+    wide = _pivot_indexes(calendar_cohort_retention(raw), "cohort_month", "cohort_index", "retention_pct", indexes)
     return wide.select("cohort_month", month_label("cohort_month").alias("month_label"),
                        *[F.col(str(v)) for v in indexes])
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.dates import elapsed_days, timestamp_ntz
-from shopsight.functions.numeric import line_total, round_half_even
+from shopsight.functions.numeric import exact_mean, line_total, round_half_even
 from shopsight.operators.binning import quantile_bins
 from shopsight.sources.extracts import read_rfm
 from shopsight.sources.invoices import customer_lines, read_invoice_lines
@@ -134,7 +134,7 @@ def rfm_tiers(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return scored.groupBy(*by, "rfm_level").agg(
         round_half_even(F.avg("recency"), 1).alias("recency_mean"),
         round_half_even(F.avg("frequency"), 1).alias("frequency_mean"),
-        round_half_even(F.avg("monetary_value"), 1).alias("monetary_mean"),
+        round_half_even(exact_mean("monetary_value"), 1).alias("monetary_mean"),
         F.count(F.lit(1)).alias("customers"),
     )
 
@@ -153,24 +153,19 @@ def monthly_snapshots() -> list[str]:
 def metrics_at_snapshots(raw: DataFrame, snapshots: list[str]) -> DataFrame:
     """RFM per (snapshot, customer) using only lines before each snapshot.
 
-    Snapshots must be midnights, so "before the snapshot" means "on an
-    earlier day".  Lines are first reduced to one row per customer and day;
-    fanning out to every later snapshot then multiplies customer-days, never
-    lines.
+    Lines are first summed per customer and the first snapshot that sees
+    them, so what fans out to the later snapshots is at most one row per
+    customer and snapshot.
     """
-    for s in snapshots:
-        if not str(s).endswith("00:00:00"):
-            raise ValueError(f"snapshot {s!r} is not a midnight")
     lines = customer_lines(raw, ["invoice_date", "quantity", "unit_price"])
-    daily = lines.groupBy("customer_id", F.to_date("invoice_date").alias("_day")).agg(
+    snaps = F.array(*[timestamp_ntz(s) for s in snapshots])
+    since = F.array_min(F.filter(snaps, lambda s: F.col("invoice_date") < s))
+    sums = lines.withColumn("_since", since).where("_since is not null").groupBy("customer_id", "_since").agg(
         F.max("invoice_date").alias("_last"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(line_total()).alias("_spend"),
     )
-    snaps = F.array(*[timestamp_ntz(s) for s in snapshots])
-    fanned = daily.select(
-        "*", F.explode(F.filter(snaps, lambda s: F.col("_day").cast("timestamp_ntz") < s)).alias("snapshot")
-    )
+    fanned = sums.select("*", F.explode(F.filter(snaps, lambda s: s >= F.col("_since"))).alias("snapshot"))
     per = fanned.groupBy("snapshot", "customer_id").agg(
         F.max("_last").alias("_last"), F.sum("_lines").alias("_lines"), F.sum("_spend").alias("_spend")
     )
@@ -241,7 +236,7 @@ def monthly_tier_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rfm_scores(metrics, by=("snapshot",), on_repeated_edges="drop")
     return scored.groupBy("snapshot", "rfm_level").agg(
         F.count(F.lit(1)).alias("customers"),
-        round_half_even(F.avg("monetary_value"), 2).alias("monetary_mean"),
+        round_half_even(exact_mean("monetary_value"), 2).alias("monetary_mean"),
     )
 
 
@@ -277,7 +272,7 @@ def tier_by_cohort(raw: DataFrame) -> DataFrame:
     cohort = first_purchase_cohort(raw).select("customer_id", "cohort_group")
     return scored.join(cohort, "customer_id").groupBy("cohort_group", "rfm_level").agg(
         F.count(F.lit(1)).alias("customers"),
-        round_half_even(F.avg("monetary_value"), 2).alias("monetary_mean"),
+        round_half_even(exact_mean("monetary_value"), 2).alias("monetary_mean"),
     )
 
 
@@ -364,7 +359,7 @@ WITH s AS ({RFM_SCORES_SQL})
 SELECT rfm_level,
   round_even(avg(recency) * 10, 0) / 10 AS recency_mean,
   round_even(avg(frequency) * 10, 0) / 10 AS frequency_mean,
-  round_even(avg(monetary_value) * 10, 0) / 10 AS monetary_mean,
+  round_even(CAST(sum(CAST(monetary_value AS DECIMAL(28, 4))) AS DOUBLE) / count(*) * 10, 0) / 10 AS monetary_mean,
   count(*) AS customers
 FROM s GROUP BY rfm_level
 """
@@ -381,7 +376,7 @@ WITH s AS ({RFM_SCORES_SQL}),
 c AS (SELECT customer_id, strftime(min(invoice_date), '%Y-%m') AS cohort_group
       FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT cohort_group, rfm_level, count(*) AS customers,
-  round_even(avg(monetary_value) * 100, 0) / 100 AS monetary_mean
+  round_even(CAST(sum(CAST(monetary_value AS DECIMAL(28, 4))) AS DOUBLE) / count(*) * 100, 0) / 100 AS monetary_mean
 FROM s JOIN c ON s.customer_id = c.customer_id GROUP BY 1, 2
 """
 
@@ -413,7 +408,7 @@ lv AS (SELECT *, CASE WHEN score >= 10 THEN 'Top' WHEN score >= 6 THEN 'Middle'
 
 
 MONTHLY_TIER_COUNTS_SQL = _snapshot_scores_sql(monthly_snapshots(), True) + """
-SELECT snapshot, rfm_level, count(*) AS customers, round_even(avg(monetary_value) * 100, 0) / 100 AS monetary_mean
+SELECT snapshot, rfm_level, count(*) AS customers, round_even(CAST(sum(CAST(monetary_value AS DECIMAL(28, 4))) AS DOUBLE) / count(*) * 100, 0) / 100 AS monetary_mean
 FROM lv GROUP BY 1, 2
 """
 

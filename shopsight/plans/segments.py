@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.functions.dates import timestamp_ntz
-from shopsight.functions.numeric import round_half_even
+from shopsight.functions.numeric import exact_mean, round_half_even
 from shopsight.operators.common import join_single_row
 from shopsight.operators.density import histogram, kernel_density
 from shopsight.operators.kmeans import KMeansFit, assign_clusters, fits_table, kmeans_fit, kmeans_sweep
@@ -107,7 +107,7 @@ def centres_table(points: DataFrame, fit: KMeansFit, centre_cols: list[str]) ->
 def cluster_summary(clustered: DataFrame, attrs: list[str], names: list[str]) -> DataFrame:
     """Per cluster: mean of each raw attribute to one place, and the cluster size."""
     return clustered.groupBy("cluster").agg(
-        *[round_half_even(F.avg(F.col(a).cast("double")), 1).alias(n) for a, n in zip(attrs, names)],
+        *[round_half_even(exact_mean(a), 1).alias(n) for a, n in zip(attrs, names)],
         F.count(F.lit(1)).alias("customers"),
     )
 
