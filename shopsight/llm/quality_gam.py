@@ -12,22 +12,69 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.quality_rules import text_statistics
+from shopsight.llm.text import IS_SPACE, joined_bytes, mixed, run_hashes, span_hashes, text_slices, word_spans
 from shopsight.sources.storage import table_path
 
-#: What the model sees of a text, as SQL over its statistics.
-FEATURES = {
-    "symbols_per_char": "n_symbols / greatest(word_chars, 1)",
-    "capitals_per_char": "n_capitals / greatest(word_chars, 1)",
-    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
-    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "chars_per_word": "word_chars / greatest(n_words, 1)",
-    "words_per_line": "n_words / greatest(n_lines, 1)",
-    "words": "cast(n_words as double)",
-}
+#: What the model sees of a text, in the order of :func:`text_features`.
+FEATURES = [
+    "symbols_per_char", "capitals_per_char", "repeated_words", "repeated_lines", "chars_per_word", "words_per_line", "words",
+]
+
+#: Words of a run that counts as repeated if the text holds it twice.
+RUN = 8
+
+_SYMBOL, _CAPITAL = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_SYMBOL[list(b"#*$%&|<>")] = True
+_CAPITAL[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!")] = True
+
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """One row per feature and one column per text; null, empty and blank texts have only zeros."""
+    data, offsets = joined_bytes(pc.fill_null(texts, ""))
+    if not len(texts):
+        return np.zeros((len(FEATURES), 0))
+    starts, ends, first = word_spans(data, offsets)
+    line_ends = np.flatnonzero(data == 0x0A)
+    line_starts = np.append(0, line_ends[:-1] + 1)
+    worded = np.diff(np.searchsorted(starts, np.append(line_starts, len(data)))) > 0
+    line_starts, line_ends = line_starts[worded], line_ends[worded]
+    hashes = span_hashes(data, np.append(starts, line_starts), np.append(ends, line_ends))
+    n_words, total = np.diff(first), lambda mask: np.add.reduceat(mask, offsets[:-1], dtype=np.int64)
+
+    def in_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+        return mixed(values + mixed(text.astype(np.uint64) + np.uint64(1)))
+
+    line_text = np.searchsorted(offsets, line_starts, side="right") - 1
+    n_lines = np.bincount(line_text, minlength=len(texts))
+    unlike = np.unique(in_text(hashes[len(starts) :], line_text), return_index=True)[1]
+    repeated_lines = n_lines - np.bincount(line_text[unlike], minlength=len(texts))
+
+    text = np.repeat(np.arange(len(texts)), n_words)
+    runs = run_hashes(hashes[: len(starts)], RUN)
+    whole = np.flatnonzero(text[: len(runs)] == text[len(text) - len(runs) :])
+    runs = in_text(runs[whole], text[whole])
+    order = np.argsort(runs)
+    same = runs[order[1:]] == runs[order[:-1]]
+    twice = whole[order[np.append(same, False) | np.append(False, same)]] if len(order) else order
+    cover = np.bincount(twice, minlength=len(text) + 1) - np.bincount(twice + RUN, minlength=len(text) + 1)
+    repeated_words = np.bincount(text[np.cumsum(cover)[:-1] > 0], minlength=len(texts))
+
+    chars = total(~IS_SPACE[data] & ((data & 0xC0) != 0x80))
+    per = lambda count, of: count / np.maximum(of, 1)
+    return np.array([
+        per(total(_SYMBOL[data]), chars), per(total(_CAPITAL[data]), chars), per(repeated_words, n_words),
+        per(repeated_lines, n_lines), per(chars, n_words), per(n_words, n_lines), n_words.astype(float),
+    ])
+
+
+def _sliced_features(texts: pa.Array) -> np.ndarray:
+    """:func:`text_features` of a whole batch, in slices of bounded size."""
+    slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+    return np.concatenate([np.zeros((len(FEATURES), 0)), *(text_features(s.column("text")) for s in slices)], axis=1)
 
 
 @dataclass
@@ -155,10 +202,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 50_0
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    rows = text_statistics(labelled, keep_rows=True).select(
-        F.col("row.quality").cast("double"), *[F.expr(sql).cast("double") for sql in FEATURES.values()]
-    )
-    table = np.array([tuple(r) for r in rows.collect()], dtype=float).reshape(-1, 1 + len(FEATURES)).T
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        values = pa.array(_sliced_features(texts).T.ravel())
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)), values)
+
+    rows = labelled.select("quality", features(F.col("text").cast("string")).alias("features")).collect()
+    table = np.array([(r.quality, *r.features) for r in rows], dtype=float).reshape(-1, 1 + len(FEATURES)).T
     order = np.lexsort(table)
     return fit_additive_model(table[1:, order], table[0, order])
 
@@ -171,13 +222,12 @@ def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """
 
     @F.arrow_udf("double")
-    def score(*features: pa.Array) -> pa.Array:
-        return pa.array(model.score(np.array([x.to_numpy(zero_copy_only=False) for x in features])))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(_sliced_features(texts)))
 
     # Filters on the score then stay above it, so that it is computed once.
     score = score.asNondeterministic()
-    statistics = text_statistics(docs, keep_rows=True)
-    return statistics.select("row", score(*[F.expr(sql).cast("double") for sql in FEATURES.values()]).alias("score"))
+    return docs.select(F.struct(*docs.columns).alias("row"), score(F.col("text").cast("string")).alias("score"))
 
 
 def held_out(divisor: int, remainder: int) -> F.Column:

@@ -64,11 +64,9 @@ def _repeat_words(words: Column, window: int = 8) -> Column:
     return F.when(F.size(words) <= window, 0).otherwise(_let(hashes, lambda h: _let(runs(h), covered)))
 
 
-def text_statistics(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
+def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and counts over the whole text; a null text counts as empty.
 
-    With ``keep_rows`` the input row stays beside them, in the struct ``row``.
-
     Words are runs without ASCII white space.  ``word_chars`` are their code
     points, ``n_dup_lines`` the lines with a word that equal an earlier line,
     ``n_repeat_words`` the words inside 8-word runs that occur twice or more.
@@ -82,11 +80,9 @@ def text_statistics(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
 
     words = F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")
     of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
-    kept = [F.struct(*docs.columns).alias("row")] if keep_rows else []
-    rows = docs.select(*kept, F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    carried = ["row", "doc_id"] if keep_rows else ["doc_id"]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     counted = rows.select(
-        *carried,
+        "doc_id",
         _let(words, counts).alias("w"),
         of_lines.alias("l"),
         F.length(F.translate("text", _BLANKS, "")).cast("long").alias("word_chars"),
@@ -94,7 +90,7 @@ def text_statistics(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
         left_out("ABCDEFGHIJKLMNOPQRSTUVWXYZ!").cast("long").alias("n_capitals"),
     )
     return counted.select(
-        *carried,
+        "doc_id",
         F.col("w.n").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",

@@ -159,6 +159,18 @@ def test_word_stores_equal_the_library_on_random_text():
         assert all(flat[a:b].tolist() == w.ids for a, b, w in zip(at, at[1:], want))
 
 
+def test_quality_features_match_the_statistics(docs):
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = quality_rules.text_statistics(docs).collect()
+    got = quality_gam.text_features(pa.array([texts[r.doc_id] for r in rows], pa.string())).T
+    for r, features in zip(rows, got):
+        chars, words, lines = max(r.word_chars, 1), max(r.n_words, 1), max(r.n_lines, 1)
+        assert features.tolist() == [
+            r.n_symbols / chars, r.n_capitals / chars, r.n_repeat_words / words, r.n_dup_lines / lines,
+            r.word_chars / words, r.n_words / lines, r.n_words,
+        ]
+
+
 def test_statistics_match_brute_force(docs, odd_rows):
     def count(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
