@@ -201,7 +201,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 50_0
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    # At most max_rows pairs of numbers go to every executor, so the texts stay where they are.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
