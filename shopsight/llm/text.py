@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once by a task; a longer single text is handled whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Odd base of the polynomial word hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -25,15 +25,18 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows of about ``limit`` text bytes, nulls read as empty."""
     for batch in batches:
-        text = pc.fill_null(batch.column(column), "")
-        batch = batch.set_column(batch.schema.get_field_index(column), column, text)
-        ends = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))
-        at = 0
+        place = batch.schema.get_field_index(column)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False))
+        at, part = 0, None
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
-            yield batch.slice(at, stop - at)
+            part = batch.slice(at, stop - at)
+            yield part.set_column(place, column, pc.fill_null(part.column(place), ""))
             at = stop
+        # Workers stay alive between tasks and shouldn't hold on to the memory of past batches.
+        del batch, part
+        pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array, end: str = "\n") -> tuple[np.ndarray, np.ndarray]:
