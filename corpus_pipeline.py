@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.llm.language_id import identify_language, train_language_model
-from shopsight.llm.packing import packed_pieces
+from shopsight.llm.packing import pack_documents
 from shopsight.llm.paragraphs import repeated_passages, without_passages
 from shopsight.llm.quality_gam import quality_scores, train_quality_model
 from shopsight.llm.simhash import near_duplicates
 from shopsight.llm.tables import stored
+from shopsight.llm.tokens import tokenizer_path
 from shopsight.sources.storage import table_path
 
 
@@ -42,8 +43,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents in training sequences."""
-    return packed_pieces(docs)
+    """Pieces of all documents in training sequences, with their token ids."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [
