@@ -3,12 +3,15 @@
 Vectors are filed under the centroids near them; those at a boundary go into
 several lists.  A query looks up its nearest centroids in a small in-memory
 graph and reads only the lists whose distance is within a ratio of the best.
+How many lists that takes is measured on some of the queries, whose true
+neighbours are found by comparing them with every vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +65,13 @@ class CentroidGraph:
         """Numbers and distances of about the ``width`` nearest centroids of each vector, nearest first.
 
         All vectors walk the graph at once.  Each step opens the nearest
-        centroid that a vector hasn't opened yet, until none is left among its best.
+        nearest centroid that a vector hasn't opened yet, until none is left among its best.
+        A search wide enough to meet every centroid compares them all instead.
         """
+        if width * max(self.links.shape[1], 1) >= len(self.centroids):
+            distance = squared_distances(vectors, self.centroids)
+            best = np.argsort(distance, 1, kind="stable")[:, :width]
+            return best, np.sqrt(np.take_along_axis(distance, best, 1))
         n, rows = len(vectors), np.arange(len(vectors))[:, None]
         distance = np.full((n, len(self.centroids)), np.inf, np.float32)
         distance[:, self.entries] = squared_distances(vectors, self.centroids[self.entries])
@@ -85,6 +93,36 @@ class CentroidGraph:
         return np.take_along_axis(best, order, 1), np.sqrt(np.take_along_axis(found, order, 1))
 
 
+def true_neighbours(rows: DataFrame, wanted: np.ndarray, own_ids: np.ndarray, k: int) -> DataFrame:
+    """The ``k`` nearest other vectors of each row of ``wanted``, by comparison with all ``rows``.
+
+    Returns ``trial`` (row number in ``wanted``), ``vec_id`` and ``embedding``.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("vec_id").to_numpy()
+            if not len(ids):
+                continue
+            near = squared_distances(wanted, batch.column("embedding").flatten().to_numpy().reshape(len(ids), -1))
+            near[own_ids[:, None] == ids] = np.inf
+            best = np.argpartition(near, min(k, len(ids)) - 1, 1)[:, :k]
+            trial, place = np.nonzero(np.isfinite(np.take_along_axis(near, best, 1)))
+            at = best[trial, place]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(trial.astype(np.int32)), pa.array(near[trial, at]),
+                 batch.column("vec_id").take(pa.array(at)), batch.column("embedding").take(pa.array(at))],
+                ["trial", "distance", "vec_id", "embedding"],
+            )
+
+    found = rows.select("vec_id", "embedding").mapInArrow(
+        compare, "trial int, distance double, vec_id long, embedding array<double>"
+    )
+    rank = F.dense_rank().over(Window.partitionBy("trial").orderBy("distance", "vec_id"))
+    found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return found.dropDuplicates(["trial", "vec_id"]).select("trial", "vec_id", "embedding")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: F.Column,
@@ -96,6 +134,8 @@ def nearest_vectors(
     probes: int = 48,
     ratio: float = 1.6,
     block: int = 4096,
+    recall: float = 0.95,
+    trials: int = 128,
 ) -> DataFrame:
     """The ``k`` nearest other vectors of every row for which ``queries`` holds.
 
@@ -106,8 +146,10 @@ def nearest_vectors(
     Centroids are fitted on at most ``32 * lists`` sampled vectors, with
     ``lists`` up to ``max_lists``; every vector is filed.  It goes into up to
     ``copies`` lists whose centroid is within ``boundary`` times its smallest
-    distance; a query reads up to ``probes`` lists within ``ratio``.  Long lists and many
-    queries of one list are cut into blocks for separate tasks.
+    distance; a query reads up to ``probes`` lists within ``ratio``.  Both limits
+    are raised until the lists read hold the share ``recall`` of the true
+    neighbours of ``trials`` queries.  Long lists and many queries of one list
+    are cut into blocks for separate tasks.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (Euclidean
     distance in double precision), nearest first, ties to the smaller
@@ -130,6 +172,32 @@ def nearest_vectors(
     sample = rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(32 * lists).collect()
     graph = CentroidGraph.build(balanced_centroids(np.array([r.embedding for r in sample]).reshape(-1, dim), lists)) if sample else None
 
+    def lists_of(points: np.ndarray, width: int, most: float) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of ``points``, and the lists that each is filed in or reads."""
+        near, distance = graph.search(points, max(width, 16))
+        near, distance = near[:, :width], distance[:, :width]
+        row, place = np.nonzero(distance <= most * distance[:, :1] + 1e-12)
+        return row, near[row, place]
+
+    # The sample has the smallest hashes, so these queries are outside it unless the table is small.
+    asking = rows.where("asks").select("vec_id", "embedding").orderBy(F.desc(F.xxhash64("vec_id")), "vec_id")
+    asking = asking.limit(trials).collect() if lists > 1 else []
+    if asking:
+        wanted = np.array([r.embedding for r in asking])
+        true = true_neighbours(rows, wanted, np.array([r.vec_id for r in asking]), k).collect()
+        trial = np.array([r.trial for r in true], np.int64)
+        order, distance = graph.search(wanted, lists)
+        place = np.argsort(order, 1)
+        row, filed_in = lists_of(np.array([r.embedding for r in true]).reshape(-1, dim), copies, boundary)
+        # The first list on a query's way that holds the neighbour.
+        first = np.full(len(true), lists)
+        np.minimum.at(first, row, place[trial[row], filed_in])
+        if len(first):
+            probes = max(probes, int(np.sort(first)[ceil(recall * len(first)) - 1]) + 1)
+            read = first < probes
+            reach = distance[trial[read], first[read]] / np.maximum(distance[trial[read], 0], 1e-12)
+            ratio = max(ratio, float(reach.max()) * (1 + 1e-9))
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_batch in batches:
             for start in range(0, whole_batch.num_rows, 1024):
@@ -139,13 +207,10 @@ def nearest_vectors(
                 for query, chosen in ((False, np.arange(len(points))), (True, np.flatnonzero(asks))):
                     if not len(chosen):
                         continue
-                    width, most = (probes, ratio) if query else (copies, boundary)
-                    near, distance = graph.search(points[chosen], max(width, 16))
-                    near, distance = near[:, :width], distance[:, :width]
-                    row, place = np.nonzero(distance <= most * distance[:, :1] + 1e-12)
+                    row, found_in = lists_of(points[chosen], *((probes, ratio) if query else (copies, boundary)))
                     at = pa.array(chosen[row])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(near[row, place].astype(np.int32)), pa.array(np.full(len(row), query)),
+                        [pa.array(found_in.astype(np.int32)), pa.array(np.full(len(row), query)),
                          batch.column("vec_id").take(at), batch.column("embedding").take(at)],
                         ["list", "query", "vec_id", "embedding"],
                     )
