@@ -8,21 +8,60 @@ documents that reach from one block into the next.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Bytes of token files that one task reads.
+TASK_BYTES = 8 << 20
+
+
+def _opened(uri: str) -> pa.NativeFile:
+    """The file at ``uri``, opened for reads at any place, without Spark."""
+    # Spark gives paths as they are, without the escapes of a URI.
+    store, path = FileSystem.from_uri(quote(uri, safe="/:@"))
+    return store.open_input_file(path)
+
+
+def _opens(uri: str) -> bool:
+    try:
+        _opened(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
     """Blocks of the flat files below ``path``: ``file``, ``block`` (from 0) and ``data``.
 
-    Spark reads each file as one value, so files should stay well below its
-    limit of 2 GB and fit in a task's memory.  Empty files have no blocks.
+    Files may have any size: they are listed by length only, and each task
+    opens them where they are and reads its own blocks.  Stores that only Spark
+    can open are the exception.  There a file is read as one value, so it has
+    to stay below 2 GB and fit in a task's memory.  Empty files have no blocks.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = F.sequence(F.lit(0), F.expr(f"cast((length - 1) div {block_bytes} as int)"))
+    listed = files.agg(F.min("path"), F.sum("length")).first()
+    if listed[0] is None or _opens(listed[0]):
+        ranges = files.select(F.col("path").alias("file"), F.explode(starts).alias("block"))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, (uri, block) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                    with _opened(uri) as source:
+                        data = source.read_at(block_bytes, block * block_bytes)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(c.slice(i, 1) for c in batch.columns), pa.array([data], pa.binary())], ["file", "block", "data"]
+                    )
+
+        # One large file is shared out among many tasks, too.
+        tasks = (listed[1] or 0) // TASK_BYTES + 1
+        return ranges.repartition(tasks).mapInArrow(read, "file string, block int, data binary")
     blocks = F.transform(
         starts,
         lambda i: F.struct(i.alias("block"), F.substring("content", i * block_bytes + 1, F.lit(block_bytes)).alias("data")),
