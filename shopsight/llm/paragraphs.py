@@ -2,9 +2,9 @@
 
 Texts are read as overlapping paragraphs of fixed length that start where the
 words themselves say so, hence at the same words in every copy of a passage,
-wherever it stands.  Paragraphs whose start occurs in several documents are
-filed by MinHash bands, verified by their exact Jaccard similarity and joined
-into components.  Each component stays in one document.
+wherever it stands.  Those whose start occurs in several documents, and the
+texts' own paragraphs (lines) whatever they start with, are filed by MinHash
+bands, verified by their exact Jaccard similarity and joined into components.  Each component stays in one document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 
 from shopsight.llm.components import bucket_components
 from shopsight.llm.tables import stored
-from shopsight.llm.text import joined_bytes, mixed, run_hashes, span_hashes, text_slices, word_spans
+from shopsight.llm.text import joined_bytes, mixed, ragged_take, run_hashes, span_hashes, text_slices, word_spans
 from shopsight.sources.storage import table_path
 
 #: Words of a shingle, of a paragraph, and of the shortest passage that is always found.
@@ -66,84 +66,121 @@ def paragraph_starts(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found) & low).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the shingle at each word, and the first word of each text."""
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the shingle at each word, the first word of each text, and the line each word is on."""
     data, offsets = joined_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
-    return run_hashes(span_hashes(data, starts, ends), SHINGLE), first
+    lines = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
+    return run_hashes(span_hashes(data, starts, ends), SHINGLE), first, lines
 
 
-def paragraph_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (word number) and ``anchor`` (first shingle's hash) of each paragraph."""
+def _short_hashes(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
+def band_keys(hashes: np.ndarray, sizes: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per paragraph and band of ``rows`` MinHash values; ``sizes`` has the hashes of each paragraph."""
+    factors = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.zeros((len(sizes), bands), np.uint64)
+    if not len(sizes):
+        return keys
+    sets, edges = mixed(hashes.astype(np.uint64)), np.cumsum(sizes) - sizes
+    for band in range(bands):
+        key = np.full(len(sizes), band + 1, np.uint64)
+        for factor in factors[band * rows : (band + 1) * rows]:
+            key = mixed(key * np.uint64(31) + np.minimum.reduceat(sets * factor, edges))
+        keys[:, band] = key
+    return keys
+
+
+def paragraph_anchors(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``doc_id``, ``piece`` and ``anchor`` of each paragraph that another document may hold too.
+
+    A piece is a start (word number) in the high 32 bits and a number of words
+    in the low ones.  A paragraph of fixed length has its first shingle's hash
+    as anchor.  A line of at least that length is a paragraph as a whole, with
+    all its band keys as anchors.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles, first = _shingles(batch.column("text"))
+            shingles, first, lines = _shingles(batch.column("text"))
             at = paragraph_starts(shingles, first)
+            begin = np.flatnonzero(np.diff(lines, prepend=-1))
+            size = np.diff(np.append(begin, len(lines)))
+            begin, size = begin[size >= PARAGRAPH], size[size >= PARAGRAPH]
+            inside = _short_hashes(ragged_take(shingles, begin, size - SHINGLE + 1))
+            keys = band_keys(inside, size - SHINGLE + 1, bands, rows)
+            anchors = np.concatenate((shingles[at], keys.ravel()))
+            size = np.concatenate((np.full(len(at), PARAGRAPH), np.repeat(size, bands)))
+            at = np.concatenate((at, np.repeat(begin, bands)))
             text = np.searchsorted(first, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array((at - first[text]).astype(np.int32)),
-                 pa.array(shingles[at].view(np.int64))],
-                ["doc_id", "start", "anchor"],
+                [batch.column("doc_id").take(pa.array(text)), pa.array((at - first[text]) << 32 | size),
+                 pa.array(anchors.view(np.int64))],
+                ["doc_id", "piece", "anchor"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, start int, anchor long")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, piece long, anchor long")
 
 
-def shared_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs whose first shingle also starts one of another document, with hashes of their shingles.
+def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Paragraphs with an anchor that another document has too, with hashes of their shingles.
 
     ``content`` is a hash of their set of shingles.
     """
-    anchors = stored(paragraph_anchors(docs), "anchors")
+    anchors = stored(paragraph_anchors(docs, bands, rows), "anchors")
     owners = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     common = stored(owners.where("low < high").select("anchor"), "anchors")
-    # A document has at most one start per word, so its list is no longer than its text.
-    wanted = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    # A document has at most two paragraphs per word, so its list is bounded by its text.
+    wanted = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles, first = _shingles(batch.column("text"))
-            starts = batch.column("starts")
-            text = np.repeat(np.arange(len(starts)), np.diff(starts.offsets.to_numpy()))
-            start = starts.flatten().to_numpy()
-            at = first[text] + start
-            inside = shingles[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
+            shingles, first, _ = _shingles(batch.column("text"))
+            pieces = batch.column("pieces")
+            text = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
+            piece = pieces.flatten().to_numpy()
+            start, size = piece >> 32, piece & 0xFFFFFFFF
+            # Of a repeated id with several texts, each text has the pieces that fit in it.
+            fits = start + size <= np.diff(first)[text]
+            text, start, size = text[fits], start[fits], size[fits]
+            if not len(text):
+                continue
+            at, count = first[text] + start, size - SHINGLE + 1
+            inside, edges = ragged_take(shingles, at, count), np.cumsum(count) - count
             # A hash of the set: repeated shingles count once, in any order.
-            ordered = np.sort(inside, axis=1)
-            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
-            content = mixed(mixed(ordered).sum(1, dtype=np.uint64))
-            flat = pa.array((inside >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())
-            offsets = pa.array(np.arange(len(at) + 1, dtype=np.int32) * inside.shape[1])
+            owner = np.repeat(np.arange(len(at)), count)
+            ordered = inside[np.lexsort((inside, owner))]
+            ordered[1:][(ordered[1:] == ordered[:-1]) & (owner[1:] == owner[:-1])] = 0
+            content = mixed(np.add.reduceat(mixed(ordered), edges))
+            flat = pa.array(_short_hashes(inside).view(np.int32))
+            offsets = pa.array(np.append(edges, len(inside)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(start, pa.int32()),
-                 pa.array(content.view(np.int64)), pa.ListArray.from_arrays(offsets, flat)],
-                ["doc_id", "start", "content", "shingles"],
+                [batch.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
+                 pa.array((start + size).astype(np.int32)), pa.array(content.view(np.int64)),
+                 pa.ListArray.from_arrays(offsets, flat)],
+                ["doc_id", "start", "end", "content", "shingles"],
             )
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return texts.mapInArrow(read, "doc_id long, start int, content long, shingles array<int>")
+    return texts.mapInArrow(read, "doc_id long, start int, end int, content long, shingles array<int>")
 
 
 def _banded(contents: DataFrame, bands: int, rows: int) -> DataFrame:
     """Bucket keys of each content: one per band of ``rows`` MinHash values."""
-    factors = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            hashes = batch.column("shingles").flatten().to_numpy().view(np.uint32).astype(np.uint64)
-            sets = mixed(hashes).reshape(n, PARAGRAPH - SHINGLE + 1)
-            keys = np.zeros((n, bands), np.uint64)
-            for band in range(bands):
-                key = np.full(n, band + 1, np.uint64)
-                for factor in factors[band * rows : (band + 1) * rows]:
-                    key = mixed(key * np.uint64(31) + (sets * factor).min(1))
-                keys[:, band] = key
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column("content").take(pa.array(np.repeat(np.arange(n), bands)))],
-                ["bucket", "item"],
-            )
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                shingles = batch.column("shingles")
+                hashes = shingles.flatten().to_numpy().view(np.uint32)
+                keys = band_keys(hashes, np.diff(shingles.offsets.to_numpy()), bands, rows)
+                of = pa.array(np.repeat(np.arange(batch.num_rows), bands))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel().view(np.int64)), batch.column("content").take(of)], ["bucket", "item"]
+                )
 
     return contents.mapInArrow(file, "bucket long, item long")
 
@@ -155,7 +192,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     shingles on.  Of every component of them the document with the smallest
     ``doc_id`` keeps its paragraphs; the others' are returned, joined where
     they overlap or nearly touch.  Any passage of at least 51 words that stands
-    in several documents is found in all of them.
+    in several documents is found in all of them.  So is any line of at least
+    22 words, if equal; of near-equal ones the share ``recall`` or more is found.
 
     Returns ``doc_id``, ``start`` and ``end`` (word numbers, end excluded),
     ``n_words``, ``component_id`` and ``kept_doc_id``.  Null, empty and short
@@ -165,7 +203,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
-    found = stored(shared_paragraphs(docs), "paragraphs")
+    bands = tune_bands(similarity, recall, rows)
+    found = stored(shared_paragraphs(docs, bands, rows), "paragraphs")
     contents = stored(found.select("content", "shingles").dropDuplicates(["content"]), "contents")
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -174,20 +213,21 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         shared, either = F.size(F.array_intersect("of_a", "of_b")), F.size(F.array_union("of_a", "of_b"))
         return pairs.join(a, "a").join(b, "b").where(shared >= similarity * either)
 
-    roots = bucket_components(_banded(contents, tune_bands(similarity, recall, rows), rows), similar)
-    placed = found.select("doc_id", "start", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
-    placed = placed.select("doc_id", "start", F.coalesce("root", "content").alias("component_id")).distinct()
+    roots = bucket_components(_banded(contents, bands, rows), similar)
+    placed = found.select("doc_id", "start", "end", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
+    placed = placed.select("doc_id", "start", "end", F.coalesce("root", "content").alias("component_id")).distinct()
     placed = stored(placed, "placed")
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
     keepers = stored(keepers.where("kept_doc_id < other").drop("other"), "keepers")
     going = placed.join(keepers, "component_id").where("doc_id <> kept_doc_id")
     # Paragraphs less than a passage's free room apart belong to one passage.
     in_text = Window.partitionBy("doc_id").orderBy("start", "component_id")
-    gap = F.col("start") - F.lag("start").over(in_text) > PASSAGE - PARAGRAPH + 1
+    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col("start") - before > PASSAGE - 2 * PARAGRAPH + 1
     passage = F.sum(F.coalesce(gap, F.lit(True)).cast("int")).over(in_text)
     joined = going.withColumn("passage", passage).groupBy("doc_id", "passage").agg(
         F.min("start").alias("start"),
-        (F.max("start") + PARAGRAPH).alias("end"),
+        F.max("end").alias("end"),
         F.min("component_id").alias("component_id"),
         F.min("kept_doc_id").alias("kept_doc_id"),
     )
