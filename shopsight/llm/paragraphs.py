@@ -66,16 +66,29 @@ def paragraph_starts(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found) & low).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the shingle at each word, the first word of each text, and the line each word is on."""
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the shingle at each word and of the word, the first word of each text, and the line each word is on."""
     data, offsets = joined_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
     lines = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
-    return run_hashes(span_hashes(data, starts, ends), SHINGLE), first, lines
+    words = span_hashes(data, starts, ends)
+    return run_hashes(words, SHINGLE), words, first, lines
 
 
-def _short_hashes(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(32)).astype(np.uint32)
+def _short_hashes(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _lists(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Short hashes of the runs of ``flat``, one list each."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(_short_hashes(ragged_take(flat, starts, lengths)).view(np.int32)))
+
+
+def _agreement(a: str, b: str) -> F.Column:
+    """Number of equal values that two arrays start with."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
 
 
 def band_keys(hashes: np.ndarray, sizes: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -104,7 +117,7 @@ def paragraph_anchors(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles, first, lines = _shingles(batch.column("text"))
+            shingles, _, first, lines = _shingles(batch.column("text"))
             at = paragraph_starts(shingles, first)
             begin = np.flatnonzero(np.diff(lines, prepend=-1))
             size = np.diff(np.append(begin, len(lines)))
@@ -127,7 +140,9 @@ def paragraph_anchors(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """Paragraphs with an anchor that another document has too, with hashes of their shingles.
 
-    ``content`` is a hash of their set of shingles.
+    ``content`` is a hash of their set of shingles.  ``before`` and ``after``
+    have hashes of the words around them, nearest first, as far as a passage
+    can reach without holding another paragraph.
     """
     anchors = stored(paragraph_anchors(docs, bands, rows), "anchors")
     owners = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -137,7 +152,7 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles, first, _ = _shingles(batch.column("text"))
+            shingles, words, first, _ = _shingles(batch.column("text"))
             pieces = batch.column("pieces")
             text = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
             piece = pieces.flatten().to_numpy()
@@ -154,17 +169,21 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             ordered = inside[np.lexsort((inside, owner))]
             ordered[1:][(ordered[1:] == ordered[:-1]) & (owner[1:] == owner[:-1])] = 0
             content = mixed(np.add.reduceat(mixed(ordered), edges))
-            flat = pa.array(_short_hashes(inside).view(np.int32))
-            offsets = pa.array(np.append(edges, len(inside)).astype(np.int32))
+            reach = PASSAGE - PARAGRAPH + 1
+            ahead = np.minimum(first[text + 1] - at - size, reach)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                  pa.array((start + size).astype(np.int32)), pa.array(content.view(np.int64)),
-                 pa.ListArray.from_arrays(offsets, flat)],
-                ["doc_id", "start", "end", "content", "shingles"],
+                 _lists(shingles, at, count), _lists(words[::-1], len(words) - at, np.minimum(start, reach)),
+                 _lists(words, at + size, ahead)],
+                ["doc_id", "start", "end", "content", "shingles", "before", "after"],
             )
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return texts.mapInArrow(read, "doc_id long, start int, end int, content long, shingles array<int>")
+    return texts.mapInArrow(
+        read,
+        "doc_id long, start int, end int, content long, shingles array<int>, before array<int>, after array<int>",
+    )
 
 
 def _banded(contents: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -191,7 +210,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     Paragraphs are near-equal from a Jaccard ``similarity`` of their five-word
     shingles on.  Of every component of them the document with the smallest
     ``doc_id`` keeps its paragraphs; the others' are returned, joined where
-    they overlap or nearly touch.  Any passage of at least 51 words that stands
+    they overlap or nearly touch, and extended by the words at both ends that the
+    kept document has there too.  Any passage of at least 51 words that stands
     in several documents is found in all of them.  So is any line of at least
     22 words, if equal; of near-equal ones the share ``recall`` or more is found.
 
@@ -214,12 +234,25 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         return pairs.join(a, "a").join(b, "b").where(shared >= similarity * either)
 
     roots = bucket_components(_banded(contents, bands, rows), similar)
-    placed = found.select("doc_id", "start", "end", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
-    placed = placed.select("doc_id", "start", "end", F.coalesce("root", "content").alias("component_id")).distinct()
+    placed = found.select("doc_id", "start", "end", "content", "before", "after").join(roots.withColumnRenamed("node", "content"), "content", "left")
+    placed = placed.select(
+        "doc_id", "start", "end", "before", "after", F.coalesce("root", "content").alias("component_id")
+    ).distinct()
     placed = stored(placed, "placed")
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
     keepers = stored(keepers.where("kept_doc_id < other").drop("other"), "keepers")
-    going = placed.join(keepers, "component_id").where("doc_id <> kept_doc_id")
+    owned = placed.join(keepers, "component_id")
+    kept = owned.where("doc_id = kept_doc_id")
+    kept = stored(kept.select("component_id", F.col("before").alias("kept_before"), F.col("after").alias("kept_after")).distinct(), "kept")
+    # A paragraph that the kept document repeats is extended as far as its best match goes.
+    going = owned.where("doc_id <> kept_doc_id").join(kept, "component_id")
+    going = going.groupBy("doc_id", "start", "end", "component_id", "kept_doc_id").agg(
+        F.max(_agreement("before", "kept_before")).alias("more_before"), F.max(_agreement("after", "kept_after")).alias("more_after")
+    )
+    going = going.select(
+        "doc_id", (F.col("start") - F.col("more_before")).alias("start"), (F.col("end") + F.col("more_after")).alias("end"),
+        "component_id", "kept_doc_id",
+    )
     # Paragraphs less than a passage's free room apart belong to one passage.
     in_text = Window.partitionBy("doc_id").orderBy("start", "component_id")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
