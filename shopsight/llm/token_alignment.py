@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,33 +20,41 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.bpe import byte_letters
 from shopsight.llm.tables import stored
-from shopsight.llm.text import joined_bytes, ragged_take, text_slices, unit_spans
+from shopsight.llm.text import joined_bytes, ragged_take, span_hashes, text_slices, unit_spans
 from shopsight.llm.tokens import tokenizer_path
 from shopsight.sources.storage import table_path
 
 #: Pairs of tokens, the most frequent first, whose counts go to every executor: about 10 MB.
 COMMON_PAIRS = 200_000
 
-#: Text units and windows that a worker remembers, which bounds its memory.
-REMEMBERED = 300_000
+#: Windows that a worker remembers, which bounds its memory to about 200 MB.
+REMEMBERED = 1_000_000
+
+#: New windows that are tokenized as one text.
+UNITS_AT_ONCE = 2000
+
+#: Bits of a token id in the number of a pair: vocabularies may have about a million entries.
+ID_BITS = 20
 
 #: White space in a piece of the subword model.
 BLANK = "\u2581"
 
 
 class Runs:
-    """Runs of numbers in one flat array, added in any number and taken by their places."""
+    """Runs of values in one flat array, added many at a time and taken by their places."""
 
-    def __init__(self):
-        self._flat, self._ends = np.zeros(1 << 16, np.int64), np.zeros(1, np.int64)
+    def __init__(self, kind: type):
+        self._flat, self._ends, self._used = np.zeros(1 << 16, kind), np.zeros(1 << 12, np.int64), 0
 
-    def add(self, runs: list) -> None:
-        ends = self._ends[-1] + np.cumsum([len(r) for r in runs], dtype=np.int64)
-        if len(runs) and ends[-1] > len(self._flat):
-            self._flat = np.concatenate((self._flat[: self._ends[-1]], np.zeros(int(ends[-1]), np.int64)))
-        if len(runs):
-            self._flat[self._ends[-1] : ends[-1]] = [x for run in runs for x in run]
-            self._ends = np.concatenate((self._ends, ends))
+    def add(self, flat: np.ndarray, lengths: np.ndarray) -> None:
+        begin, used = self._ends[self._used], self._used + len(lengths)
+        if begin + len(flat) > len(self._flat):
+            self._flat = np.concatenate((self._flat, np.zeros(len(self._flat) + len(flat), self._flat.dtype)))
+        if used >= len(self._ends):
+            self._ends = np.concatenate((self._ends, np.zeros(used, np.int64)))
+        self._flat[begin : begin + len(flat)] = flat
+        self._ends[self._used + 1 : used + 1] = begin + np.cumsum(lengths)
+        self._used = used
 
     def take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs at ``places`` one after another, and the length of each."""
@@ -57,13 +64,43 @@ class Runs:
 
 
 class Vocabulary:
-    """Tokenize text units that start with a blank, and tell the bytes of each id."""
+    """Tokenize texts that start with a blank, and tell the bytes of each id."""
 
-    def __init__(self, encode, pieces: list[bytes]):
-        self.encode = encode
-        self.lengths = np.array([len(p) for p in pieces])
-        self.blank = np.array([p[:1] == b" " for p in pieces])
-        self.pieces = pieces
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]):
+        self._encode, self._pieces = encode, pieces
+        self._sizes = np.array([len(p) for p in pieces])
+
+    def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Flat ids of ``units``, the number of ids of each, and which units their ids give back byte for byte."""
+        texts = [u.decode("utf-8") for u in units]
+        # Tokens never reach from one unit into the next, so many go through the tokenizer as one text.
+        # A unit that ends in white space would join the next one's blank, and goes alone.
+        alone = np.array([t[-1].isspace() or BLANK in t for t in texts], dtype=bool)
+        counts, whole = np.zeros(len(units), np.int64), np.zeros(len(units), dtype=bool)
+        parts, owners = [np.zeros(0, np.int64)], []
+        rest = np.flatnonzero(~alone)
+        for run in (rest[i : i + UNITS_AT_ONCE] for i in range(0, len(rest), UNITS_AT_ONCE)):
+            at = run.tolist()
+            ids = np.array(self._encode(["".join([texts[i] for i in at])])[0], np.int64)
+            ends = np.append(0, self.ends(ids))
+            cuts = np.searchsorted(ends, np.cumsum([len(units[i]) for i in at]))
+            if b"".join(map(self._pieces.__getitem__, ids.tolist())) != b"".join([units[i] for i in at]):
+                alone[run] = True
+                continue
+            counts[run], whole[run] = np.diff(cuts, prepend=0), True
+            parts.append(ids)
+            owners.append(run)
+        single = np.flatnonzero(alone)
+        for i, ids in zip(single.tolist(), self._encode([texts[i] for i in single.tolist()])):
+            counts[i], whole[i] = len(ids), b"".join(map(self._pieces.__getitem__, ids)) == units[i]
+            parts.append(np.array(ids, np.int64))
+        owners = np.concatenate([*owners, single])
+        # Back into the order of the units.
+        return np.concatenate(parts)[np.argsort(np.repeat(owners, counts[owners]), kind="stable")], counts, whole
+
+    def ends(self, flat: np.ndarray) -> np.ndarray:
+        """Byte position at which each token ends."""
+        return np.cumsum(self._sizes[flat])
 
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
@@ -80,12 +117,7 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
     letters, pieces = byte_letters(), [b""] * (max(vocab.values()) + 1)
     for token, i in vocab.items():
         pieces[i] = bytes(letters[c] for c in token if c in letters)
-
-    def encode(units: list[bytes]) -> list[list[int]]:
-        texts = [u.decode("utf-8") for u in units]
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return Vocabulary(encode, pieces)
+    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces)
 
 
 def subword_vocabulary(path: str) -> Vocabulary:
@@ -102,150 +134,137 @@ def subword_vocabulary(path: str) -> Vocabulary:
     ]
     lone = [model.piece_to_id(BLANK)]
 
-    def encode(units: list[bytes]) -> list[list[int]]:
+    def encode(texts: list[str]) -> list[list[int]]:
         # The model puts no blank before an empty text, so a blank alone is its own piece.
-        return [ids or lone for ids in model.encode([u[1:].decode("utf-8") for u in units], num_threads=1)]
+        return [ids or lone for ids in model.encode([t[1:] for t in texts], num_threads=1)]
 
     return Vocabulary(encode, pieces)
 
 
-def shared_groups(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> list[tuple[list[int], list[int]]]:
-    """Cut two token runs over the same bytes wherever tokens of both end."""
-    groups, i, j = [], 0, 0
-    while i < len(a):
-        from_a, from_b, ahead = i, j, 0
-        while i == from_a or ahead:
-            # Take the next token of whichever side lies behind.
-            if ahead <= 0:
-                ahead += size_a[a[i]]
-                i += 1
-            else:
-                ahead -= size_b[b[j]]
-                j += 1
-        groups.append((a[from_a:i], b[from_b:j]))
-    return groups
+def _runs_of(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), values)
+
+
+def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each id of a group once: groups, ids and how often each occurs."""
+    keys, times = np.unique(group << ID_BITS | ids, return_counts=True)
+    return keys >> ID_BITS, keys & ((1 << ID_BITS) - 1), times
 
 
 class Aligner:
-    """One worker's two vocabularies, and the units and windows that it has met."""
+    """Windows of text that a worker has met, each with both tokenizers' ids aligned.
+
+    A window goes from one blank after a word to the next, and tokens of both
+    tokenizers end at its end.  So its text stands for its two runs of ids,
+    and is what the store is searched by: by hash first, then byte for byte.
+    """
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
-        self.a, self.b = a, b
-        self._forget_units()
-        self._forget_windows()
-
-    def _forget_units(self) -> None:
-        self._units: dict[bytes, int] = {}
-        self._whole = np.zeros(0, dtype=bool)
-        self._ids = Runs(), Runs()
-
-    def _forget_windows(self) -> None:
-        self._windows: dict[tuple[bytes, bytes], int] = {}
-        self._texts: list[str] = []
-        self._groups = np.zeros(0, np.int64)
-        self._pairs, self._times = Runs(), Runs()
-
-    def _unit_places(self, units: pa.Array) -> np.ndarray:
-        """Places of text units in the store; new ones are tokenized first."""
-        coded = units.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._units) + len(distinct) > REMEMBERED:
-            self._forget_units()
-        if new := [u for u in distinct if u not in self._units]:
-            ids = self.a.encode(new), self.b.encode(new)
-            for store, runs in zip(self._ids, ids):
-                store.add(runs)
-            whole = [
-                b"".join(map(self.a.pieces.__getitem__, x)) == u == b"".join(map(self.b.pieces.__getitem__, y))
-                for u, x, y in zip(new, *ids)
-            ]
-            self._whole = np.concatenate((self._whole, np.array(whole, dtype=bool)))
-            self._units.update(zip(new, range(len(self._units), len(self._units) + len(new))))
-        return np.array([self._units[u] for u in distinct], np.int64)[coded.indices.to_numpy()]
-
-    def _add_windows(self, keys: list[tuple[bytes, bytes]]) -> None:
-        texts, groups, pairs, times = [], [], [], []
-        for a, b in keys:
-            a, b = np.frombuffer(a, np.int64).tolist(), np.frombuffer(b, np.int64).tolist()
-            cut = shared_groups(a, b, self.a.lengths, self.b.lengths)
-            texts.append(";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in cut))
-            groups.append(len(cut))
-            links = Counter()
-            for x, y in cut:
-                of_b = Counter(y)
-                for i, n in Counter(x).items():
-                    for j, m in of_b.items():
-                        links[i << 32 | j] += n * m
-            pairs.append(list(links))
-            times.append(list(links.values()))
-        self._windows.update(zip(keys, range(len(self._texts), len(self._texts) + len(keys))))
-        self._texts += texts
-        self._groups = np.concatenate((self._groups, np.array(groups, np.int64)))
-        self._pairs.add(pairs)
-        self._times.add(times)
-
-    def _window_places(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
-        """Places of the windows between ``cuts`` in the store; new ones are aligned first."""
-        codes, values = [], []
-        for flat, at in zip(ids, cuts):
-            offsets, data = pa.py_buffer((8 * np.append(at, len(flat))).astype(np.int64)), pa.py_buffer(flat)
-            coded = pa.Array.from_buffers(pa.large_binary(), len(at), [None, offsets, data]).dictionary_encode()
-            codes.append(coded.indices.to_numpy().astype(np.int64))
-            values.append(coded.dictionary.to_pylist())
-        both, which = np.unique(codes[0] * len(values[1]) + codes[1], return_inverse=True)
-        keys = [(values[0][k // len(values[1])], values[1][k % len(values[1])]) for k in both.tolist()]
-        if len(self._windows) + len(keys) > REMEMBERED:
-            self._forget_windows()
-        if new := [k for k in keys if k not in self._windows]:
-            self._add_windows(new)
-        return np.array([self._windows[k] for k in keys], np.int64)[which]
+        self._vocabularies = a, b
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._order = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        self._units, self._texts = Runs(np.uint8), Runs(np.uint8)
+        self._pairs, self._times = Runs(np.int64), Runs(np.int64)
+        # Per window: tokens of both sides, groups, and whether the tokens give back the text.
+        self._numbers = np.zeros((4, 0), np.int64)
+        self._add(np.zeros(1, np.uint64), [b" "])
+
+    def _add(self, hashes: np.ndarray, units: list[bytes]) -> None:
+        """Tokenize and align new windows, all at once."""
+        (a, n_a, whole_a), (b, n_b, whole_b) = (v.encode_units(units) for v in self._vocabularies)
+        whole = whole_a & whole_b
+        a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+        n_a, n_b = n_a * whole, n_b * whole
+        ends_a, ends_b = (v.ends(x) for v, x in zip(self._vocabularies, (a, b)))
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        of_group = np.zeros(len(shared), np.int64)
+        of_group[group_a] = np.repeat(np.arange(len(units)), n_a)
+        n_groups = np.bincount(of_group, minlength=len(units))
+        # Every distinct id of a group with every distinct one of the other side.
+        (ga, ia, ta), (gb, ib, tb) = _distinct(group_a, a), _distinct(group_b, b)
+        first, partners = np.searchsorted(gb, ga), np.bincount(gb, minlength=len(shared))[ga]
+        pairs = np.repeat(ia, partners) << ID_BITS | ragged_take(ib, first, partners)
+        times = np.repeat(ta, partners) * ragged_take(tb, first, partners)
+        n_pairs = np.bincount(of_group[np.repeat(ga, partners)], minlength=len(units))
+        sides = [
+            pc.binary_join(_runs_of(pa.array(x).cast(pa.string()), np.bincount(g, minlength=len(shared))), ",")
+            for x, g in ((a, group_a), (b, group_b))
+        ]
+        texts = pc.binary_join_element_wise(*sides, "|")
+        texts, text_ends = joined_bytes(pc.binary_join(_runs_of(texts, n_groups), ";"), end=";")
+
+        self._hashes = np.concatenate((self._hashes, hashes))
+        self._order = np.concatenate((self._order, self._numbers.shape[1] + np.arange(len(units))))
+        by_hash = np.argsort(self._hashes, kind="stable")
+        self._hashes, self._order = self._hashes[by_hash], self._order[by_hash]
+        self._units.add(np.frombuffer(b"".join(units), np.uint8), np.array([len(u) for u in units]))
+        self._texts.add(texts, np.diff(text_ends))
+        self._pairs.add(pairs, n_pairs)
+        self._times.add(times, n_pairs)
+        self._numbers = np.concatenate((self._numbers, np.stack((n_a, n_b, n_groups, whole))), axis=1)
+
+    def _places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places of the windows ``data[starts:ends]`` in the store; new ones are added first."""
+        hashes = span_hashes(data, starts, ends)
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        places, sizes = self._order[at], ends - starts
+        stored_bytes, stored_sizes = self._units.take(places)
+        same = (self._hashes[at] == hashes) & (stored_sizes == sizes)
+        if same.any():
+            equal = stored_bytes[np.repeat(same, stored_sizes)] == data[np.repeat(same, sizes)]
+            same[same] = np.logical_and.reduceat(equal, np.cumsum(sizes[same]) - sizes[same])
+        new = np.flatnonzero(~same)
+        if not len(new):
+            return places
+        flat, edges = ragged_take(data, starts[new], sizes[new]), np.append(0, np.cumsum(sizes[new])).astype(np.int64)
+        coded = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(edges), pa.py_buffer(flat)])
+        coded = coded.dictionary_encode()
+        which = coded.indices.to_numpy()
+        if self._numbers.shape[1] > REMEMBERED:
+            self._forget()
+            return self._places(data, starts, ends)
+        example = np.zeros(len(coded.dictionary), np.int64)
+        example[which] = new
+        places[new] = self._numbers.shape[1] + which
+        self._add(hashes[example], coded.dictionary.to_pylist())
+        return places
 
     def align(self, texts: pa.Array) -> list[pa.Array]:
         """Token counts, groups and linked pairs of each text; see :func:`align_documents`."""
+        count = len(texts)
         data, offsets = joined_bytes(pc.binary_join_element_wise("", texts, " "), end="")
         starts, _, _ = unit_spans(data, offsets, blanks=True)
         starts = starts[data[starts] == 0x20]
-        edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-        units = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, edges, pa.py_buffer(data)])
-        places, first = self._unit_places(units), np.searchsorted(starts, offsets)
+        places, first = self._places(data, starts, np.append(starts[1:], len(data))), np.searchsorted(starts, offsets)
         # A text whose tokens don't give back its bytes has no tokens, and neither has an empty one.
-        whole = np.logical_and.reduceat(self._whole[places], first[:-1]) & (np.diff(offsets) > 1)
-        places = places[np.repeat(whole, np.diff(first))]
-        text = np.repeat(np.flatnonzero(whole), np.diff(first)[whole])
-        ids, owners, begins, marked = [], [], [], []
-        for store, vocabulary in zip(self._ids, (self.a, self.b)):
-            flat, n = store.take(places)
-            size = vocabulary.lengths[flat]
-            begin = np.cumsum(size) - size
-            ids.append(flat)
-            owners.append(np.repeat(text, n))
-            begins.append(begin)
-            marked.append(begin[vocabulary.blank[flat]])
-        anchors = np.intersect1d(*marked, assume_unique=True)
-        cuts = [np.searchsorted(b, anchors) for b in begins]
-        count = len(texts)
-        if not len(anchors):
-            none = pa.array(np.zeros(count, np.int64))
-            empty = pa.array([[]] * count, pa.list_(pa.int64()))
-            return [none, none, none, none, pa.array([""] * count), empty, empty]
-        windows, of = self._window_places(ids, cuts), owners[0][cuts[0]]
-        edges = np.searchsorted(of, np.arange(count + 1)).tolist()
-        names = [self._texts[w] for w in windows.tolist()]
-        groups = [";".join(names[x:y]) for x, y in zip(edges, edges[1:])]
-        pairs, n = self._pairs.take(windows)
-        times, owner = self._times.take(windows)[0], np.repeat(of, n)
+        whole = np.logical_and.reduceat(self._numbers[3, places] > 0, first[:-1]) & (np.diff(offsets) > 1)
+        windows = np.diff(first) * whole
+        places, owner = places[np.repeat(whole, np.diff(first))], np.repeat(np.arange(count), windows)
+        numbers = [np.bincount(owner, n, count).astype(np.int64) for n in self._numbers[:3, places]]
+        groups, sizes = self._texts.take(places)
+        ends = np.cumsum(np.bincount(owner, sizes, count).astype(np.int64)).tolist()
+        groups = groups.tobytes()
+        pairs, n = self._pairs.take(places)
+        times, keys = self._times.take(places)[0], np.repeat(owner, n) << 2 * ID_BITS
         # The same pair of a text once, with all its occurrences.
-        order = np.lexsort((pairs, owner))
-        pairs, times, owner = pairs[order], times[order], owner[order]
-        new = np.flatnonzero(np.append(True, (np.diff(pairs) != 0) | (np.diff(owner) != 0)))
-        lists = pa.array(np.searchsorted(owner[new], np.arange(count + 1)).astype(np.int32))
+        keys |= pairs
+        order = np.argsort(keys)
+        keys, times = keys[order], times[order]
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys = keys[new]
+        times = np.add.reduceat(times, new) if len(new) else times
+        owner = keys >> 2 * ID_BITS
+        distinct = np.bincount(owner, minlength=count)
         return [
-            *(pa.array(np.bincount(o, minlength=count)) for o in owners),
-            pa.array(np.bincount(of, self._groups[windows], count).astype(np.int64)),
+            *map(pa.array, numbers),
             pa.array(np.bincount(owner, times, count).astype(np.int64)),
-            pa.array(groups),
-            pa.ListArray.from_arrays(lists, pa.array(pairs[new])),
-            pa.ListArray.from_arrays(lists, pa.array(np.add.reduceat(times, new))),
+            # Each window's groups end in a semicolon, the last one of a text doesn't.
+            pa.array([groups[x : max(x, y - 1)] for x, y in zip([0, *ends], ends)], pa.binary()).cast(pa.string()),
+            _runs_of(pa.array(keys & ((1 << 2 * ID_BITS) - 1)), distinct),
+            _runs_of(pa.array(times), distinct),
         ]
 
 
@@ -269,7 +288,7 @@ def align_documents(docs: DataFrame, byte_level: str, subword: str) -> DataFrame
 
     Returns one row per input row: ``doc_id``, ``n_a`` and ``n_b`` (tokens),
     ``n_groups``, ``n_links``, ``groups`` (ids as ``a1,a2|b1;a3|b2,b3``),
-    ``pairs`` (linked ids, the first in the high 32 bits, each once) and
+    ``pairs`` (linked ids in one number, the first above the second's 20 bits, each once) and
     ``times`` (links of each pair).  A text that is null or empty, or that one
     of the tokenizers doesn't give back byte for byte, has no tokens.
     Repeated rows are aligned each, a null ``doc_id`` stays null, an empty
@@ -293,7 +312,7 @@ def align_documents(docs: DataFrame, byte_level: str, subword: str) -> DataFrame
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """In how many documents each pair is linked: ``pair``, ``n``, and ``best``, whether no pair of its first id has more."""
     counts = stored(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")), "pairs")
-    first = F.shiftright("pair", 32)
+    first = F.shiftright("pair", ID_BITS)
     highest = counts.groupBy(first.alias("first")).agg(F.max("n").alias("highest"))
     return counts.join(highest, first == F.col("first")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
