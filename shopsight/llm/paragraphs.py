@@ -85,10 +85,45 @@ def _lists(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(_short_hashes(ragged_take(flat, starts, lengths)).view(np.int32)))
 
 
-def _agreement(a: str, b: str) -> F.Column:
-    """Number of equal values that two arrays start with."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+def _beginnings(words: str) -> F.Column:
+    """Length and hash of every beginning of an array, the empty one left out."""
+    lengths = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words))).otherwise(F.array().cast("array<int>"))
+    return F.transform(lengths, lambda n: F.struct(n.alias("n"), F.xxhash64(F.slice(words, 1, n)).alias("beginning")))
+
+
+def _agreements(going: DataFrame, kept: DataFrame, words: str) -> DataFrame:
+    """How many words of ``words`` each removed paragraph shares with one of the kept document's, from the first on.
+
+    Both sides have ``component_id``.  Every beginning is looked up by its
+    hash, so rows grow with the paragraphs and not with pairs of them.
+    Paragraphs (``doc_id``, ``start``, ``end``) that share nothing are left out.
+    """
+    known = kept.select("component_id", F.inline(_beginnings(words))).distinct()
+    known = stored(known, "beginnings")
+    own = stored(going.select("doc_id", "start", "end", "component_id", F.inline(_beginnings(words))), "beginnings")
+    met = own.join(known, ["component_id", "n", "beginning"])
+    return met.groupBy("doc_id", "start", "end", "component_id").agg(F.max("n").alias("more"))
+
+
+def _shared_parts(going: DataFrame, kept: DataFrame, contents: DataFrame) -> DataFrame:
+    """Removed paragraphs without the words at their ends that the kept document's paragraphs don't have.
+
+    Those equal to a kept paragraph stay whole, as do those that are only
+    linked with it through others and share no shingle.
+    """
+    key = ["doc_id", "start", "end", "component_id", "kept_doc_id"]
+    same = kept.select("component_id", "content").distinct()
+    edited = stored(going.join(same, ["component_id", "content"], "left_anti").select(*key, "content"), "edited")
+    known = same.join(contents, "content").select("component_id", F.explode("shingles").alias("shingle")).distinct()
+    own = edited.join(contents, "content").select(*key, F.posexplode("shingles").alias("at", "shingle"))
+    found = own.join(stored(known, "kept-shingles"), ["component_id", "shingle"]).groupBy(*key).agg(
+        F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
+    cut = edited.drop("content").join(found, key, "left").select(
+        "doc_id", (F.col("start") + F.coalesce("first_at", F.lit(0))).alias("start"),
+        F.coalesce(F.col("start") + F.col("last_at") + SHINGLE, "end").alias("end"), "component_id", "kept_doc_id",
+    )
+    return going.join(same, ["component_id", "content"], "left_semi").select(*key).unionByName(cut)
 
 
 def band_keys(hashes: np.ndarray, sizes: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -210,7 +245,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     Paragraphs are near-equal from a Jaccard ``similarity`` of their five-word
     shingles on.  Of every component of them the document with the smallest
     ``doc_id`` keeps its paragraphs; the others' are returned, joined where
-    they overlap or nearly touch, and extended by the words at both ends that the
+    they overlap or touch, and extended by the words at both ends that the
     kept document has there too.  Any passage of at least 51 words that stands
     in several documents is found in all of them.  So is any line of at least
     22 words, if equal; of near-equal ones the share ``recall`` or more is found.
@@ -236,29 +271,34 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     roots = bucket_components(_banded(contents, bands, rows), similar)
     placed = found.select("doc_id", "start", "end", "content", "before", "after").join(roots.withColumnRenamed("node", "content"), "content", "left")
     placed = placed.select(
-        "doc_id", "start", "end", "before", "after", F.coalesce("root", "content").alias("component_id")
+        "doc_id", "start", "end", "content", "before", "after", F.coalesce("root", "content").alias("component_id")
     ).distinct()
     placed = stored(placed, "placed")
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
     keepers = stored(keepers.where("kept_doc_id < other").drop("other"), "keepers")
-    owned = placed.join(keepers, "component_id")
-    kept = owned.where("doc_id = kept_doc_id")
-    kept = stored(kept.select("component_id", F.col("before").alias("kept_before"), F.col("after").alias("kept_after")).distinct(), "kept")
-    # A paragraph that the kept document repeats is extended as far as its best match goes.
-    going = owned.where("doc_id <> kept_doc_id").join(kept, "component_id")
-    going = going.groupBy("doc_id", "start", "end", "component_id", "kept_doc_id").agg(
-        F.max(_agreement("before", "kept_before")).alias("more_before"), F.max(_agreement("after", "kept_after")).alias("more_after")
-    )
-    going = going.select(
-        "doc_id", (F.col("start") - F.col("more_before")).alias("start"), (F.col("end") + F.col("more_after")).alias("end"),
-        "component_id", "kept_doc_id",
-    )
-    # Paragraphs less than a passage's free room apart belong to one passage.
+    owned = stored(placed.join(keepers, "component_id"), "owned")
+    kept, going = owned.where("doc_id = kept_doc_id"), owned.where("doc_id <> kept_doc_id")
+    # Only where no other paragraph goes on does a passage have an end to look for.
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end", "component_id")
+    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = going.withColumns({
+        "first": F.coalesce(F.col("start") > before, F.lit(True)),
+        "last": (F.col("end") == reached) & F.coalesce(F.lead("start").over(in_text) > reached, F.lit(True)),
+    })
+    ends = stored(ends, "passage-ends")
+    spans = _shared_parts(ends, kept, contents)
+    ahead = _agreements(ends.where("first"), kept, "before")
+    ahead = ahead.withColumn("end", F.col("start")).withColumn("start", F.col("start") - F.col("more"))
+    behind = _agreements(ends.where("last"), kept, "after")
+    behind = behind.withColumn("start", F.col("end")).withColumn("end", F.col("end") + F.col("more"))
+    longer = ahead.unionByName(behind).drop("more").join(keepers, "component_id")
+    spans = stored(spans.unionByName(longer), "spans")
+    # Only paragraphs that overlap or touch are one passage: words between two passages may stand nowhere else.
     in_text = Window.partitionBy("doc_id").orderBy("start", "component_id")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.col("start") - before > PASSAGE - 2 * PARAGRAPH + 1
-    passage = F.sum(F.coalesce(gap, F.lit(True)).cast("int")).over(in_text)
-    joined = going.withColumn("passage", passage).groupBy("doc_id", "passage").agg(
+    passage = F.sum(F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).over(in_text)
+    joined = spans.withColumn("passage", passage).groupBy("doc_id", "passage").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("component_id").alias("component_id"),
@@ -278,6 +318,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         starts, _, _ = word_spans(data, offsets)
         starts = np.append(starts, len(data) - 1)
         whole, kept, at = data.tobytes(), [], 0
+        # Of a repeated id with several texts, each text loses the passages that lie inside it.
+        cuts = [c for c in cuts if c["end"] < len(starts)]
         for cut in sorted(cuts, key=lambda c: c["start"]):
             kept.append(whole[at : starts[cut["start"]]])
             at = int(starts[cut["end"]])
