@@ -162,7 +162,8 @@ def _calendar_counts(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
-def _with_retention_pct(counts: DataFrame) -> DataFrame:
+def with_retention_pct(counts: DataFrame) -> DataFrame:
+    """Add each cohort's size and the percentage of it to customer counts per cohort and calendar index."""
     size = F.max(F.when(F.col("cohort_index") == 1, F.col("customers"))).over(Window.partitionBy("cohort_month"))
     with_size = counts.withColumn("cohort_size", size)
     pct = F.try_divide(F.col("customers").cast("double") * F.lit(100.0), F.col("cohort_size"))
@@ -171,7 +172,7 @@ def _with_retention_pct(counts: DataFrame) -> DataFrame:
 
 def calendar_cohort_retention(raw: DataFrame) -> DataFrame:
     """Percentage of each monthly cohort buying in each later calendar month."""
-    return _with_retention_pct(_calendar_counts(raw)).select(
+    return with_retention_pct(_calendar_counts(raw)).select(
         "cohort_month", "cohort_index", "customers", "cohort_size", "retention_pct"
     )
 
@@ -257,7 +258,7 @@ def approx_calendar_retention(raw: DataFrame) -> DataFrame:
     cells = pairs.groupBy(
         "cohort_month", cohort_index("month", "cohort_month").alias("cohort_index")
     ).agg(_estimated_customers().alias("customers"))
-    return _with_retention_pct(cells).select(
+    return with_retention_pct(cells).select(
         "cohort_month", "cohort_index", "customers", "cohort_size", "retention_pct"
     )
 

@@ -7,10 +7,11 @@ import os
 import pytest
 
 from shopsight.plans import cohorts, invoices, loyalty, products, profiling, rfm, segments
+from shopsight.streaming import activity
 from shopsight.streaming import jobs as streams
 from tests.compare import assert_same_rows, duckdb_result
 
-MODULES = [cohorts, invoices, loyalty, products, profiling, rfm, segments, streams]
+MODULES = [cohorts, invoices, loyalty, products, profiling, rfm, segments, streams, activity]
 
 
 def _cases():
