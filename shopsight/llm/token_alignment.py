@@ -27,8 +27,8 @@ from shopsight.sources.storage import table_path
 #: Pairs of tokens, the most frequent first, whose counts go to every executor: about 10 MB.
 COMMON_PAIRS = 200_000
 
-#: Windows that a worker remembers, which bounds its memory to about 200 MB.
-REMEMBERED = 1_000_000
+#: Windows that a worker remembers, which bounds its memory to about 100 MB.
+REMEMBERED = 600_000
 
 #: New windows that are tokenized as one text.
 UNITS_AT_ONCE = 2000
@@ -49,9 +49,9 @@ class Runs:
     def add(self, flat: np.ndarray, lengths: np.ndarray) -> None:
         begin, used = self._ends[self._used], self._used + len(lengths)
         if begin + len(flat) > len(self._flat):
-            self._flat = np.concatenate((self._flat, np.zeros(len(self._flat) + len(flat), self._flat.dtype)))
+            self._flat = np.concatenate((self._flat, np.zeros(len(self._flat) // 4 + len(flat), self._flat.dtype)))
         if used >= len(self._ends):
-            self._ends = np.concatenate((self._ends, np.zeros(used, np.int64)))
+            self._ends = np.concatenate((self._ends, np.zeros(used // 4 + len(lengths), np.int64)))
         self._flat[begin : begin + len(flat)] = flat
         self._ends[self._used + 1 : used + 1] = begin + np.cumsum(lengths)
         self._used = used
@@ -168,7 +168,7 @@ class Aligner:
         self._units, self._texts = Runs(np.uint8), Runs(np.uint8)
         self._pairs, self._times = Runs(np.int64), Runs(np.int64)
         # Per window: tokens of both sides, groups, and whether the tokens give back the text.
-        self._numbers = np.zeros((4, 0), np.int64)
+        self._numbers = np.zeros((4, 0), np.int32)
         self._add(np.zeros(1, np.uint64), [b" "])
 
     def _add(self, hashes: np.ndarray, units: list[bytes]) -> None:
@@ -204,7 +204,7 @@ class Aligner:
         self._texts.add(texts, np.diff(text_ends))
         self._pairs.add(pairs, n_pairs)
         self._times.add(times, n_pairs)
-        self._numbers = np.concatenate((self._numbers, np.stack((n_a, n_b, n_groups, whole))), axis=1)
+        self._numbers = np.concatenate((self._numbers, np.stack((n_a, n_b, n_groups, whole)).astype(np.int32)), axis=1)
 
     def _places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Places of the windows ``data[starts:ends]`` in the store; new ones are added first."""
