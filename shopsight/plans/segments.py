@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from shopsight.functions.dates import timestamp_ntz
 from shopsight.functions.numeric import exact_mean, round_half_even
+from shopsight.operators.bootstrap import bootstrap_means
 from shopsight.operators.common import join_single_row
 from shopsight.operators.density import histogram, kernel_density
 from shopsight.operators.kmeans import KMeansFit, assign_clusters, fits_table, kmeans_fit, kmeans_sweep
@@ -292,6 +293,12 @@ def snake_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snake_profile(melt_metrics(clustered, RFM_Z, RFM_COLUMNS))
 
 
+def snake_plot_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean scaled value per segment and attribute with its resampled 95% interval, which holds for skewed attributes too."""
+    clustered, _ = rfm_segments(spark, data_dir)
+    return bootstrap_means(melt_metrics(clustered, RFM_Z, RFM_COLUMNS), ["cluster", "metric"], "value", "customer_id")
+
+
 def rfmt_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KMeansFit]:
     """Four RFM plus tenure segments of the extract."""
     clustered, fit, _ = segment(_rfmt(spark, data_dir), RFMT_COLUMNS, RFMT_Z, 4)

@@ -8,7 +8,9 @@ columns instead of letting a log silently turn them into nulls.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +43,27 @@ def read_rfmt(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RFMT_SCHEMA).parquet(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Column names of the CSV files at ``path``, each with the files that have them in this order."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    place = F.monotonically_increasing_id()
+    first = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect():
+        names = tuple(next(csv.reader([row["header"]]), []))
+        # File names come as URIs, with escapes that the reader doesn't expect.
+        found.setdefault(names, []).append(unquote(row["file"]))
+    return found
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header row into the columns of ``schema``, found by name.
 
-    A file without one of the columns, or a value that doesn't fit its type,
-    is an error and never a silent null.  Empty fields are null.
+    Each file's own header counts, so files may have their columns in
+    different orders.  A file without one of the columns, or a value that
+    doesn't fit its type, is an error and never a silent null.  Empty fields
+    are null, and without any file content there are no rows.
     """
-    texts = spark.read.option("header", "true").option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
-    missing = [f.name for f in schema.fields if f.name not in texts.columns]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
 
     def typed(f: T.StructField) -> F.Column:
         value = F.col(f"`{f.name}`").try_cast(f.dataType)
@@ -58,7 +71,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         unreadable = value.isNull() & F.col(f"`{f.name}`").isNotNull()
         return F.when(unreadable, F.raise_error(problem).cast(f.dataType)).otherwise(value).alias(f.name)
 
-    return texts.select(*[typed(f) for f in schema.fields])
+    rows = spark.createDataFrame([], schema)
+    reader = spark.read.option("header", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
+    for names, files in _files_by_header(spark, path).items():
+        if missing := [f.name for f in schema.fields if f.name not in names]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        texts = reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(files)
+        rows = rows.union(texts.select(*[typed(f) for f in schema.fields]))
+    return rows
 
 
 def load_csv_extracts(spark: SparkSession, rfm_path: str, rfmt_path: str) -> DataFrame:

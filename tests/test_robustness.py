@@ -111,3 +111,17 @@ def test_csv_extracts_keep_values_and_refuse_bad_ones(spark, scratch):
         f.write("customer_id,recency,frequency,monetary_value\n5,soon,1,2.0\n")
     with pytest.raises(Exception, match="recency is no bigint"):
         extracts.read_csv(spark, f"{scratch}/b.csv", extracts.RFM_SCHEMA).collect()
+
+
+def test_csv_files_with_different_column_orders(spark, scratch):
+    folder = os.path.join(scratch, "rfm extract")
+    os.makedirs(folder)
+    for name, text in {
+        "a.csv": "customer_id,recency,frequency,monetary_value\n1,2,3,4.5\n",
+        "b.csv": '"monetary_value",customer_id,extra,frequency,recency\n-0.5,6,x,,8\n',
+        "c.csv": "customer_id,recency,frequency,monetary_value\n",
+    }.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = extracts.read_csv(spark, folder, extracts.RFM_SCHEMA).collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, 3, 4.5), (6, 8, None, -0.5)]
