@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopsight.llm.components import bucket_components
-from shopsight.llm.tables import stored
+from shopsight.llm.tables import discard, stored
 from shopsight.llm.text import joined_bytes, mixed, ragged_take, run_hashes, span_hashes, text_slices, word_spans
 from shopsight.sources.storage import table_path
 
@@ -98,9 +98,8 @@ def _agreements(going: DataFrame, kept: DataFrame, words: str) -> DataFrame:
     hash, so rows grow with the paragraphs and not with pairs of them.
     Paragraphs (``doc_id``, ``start``, ``end``) that share nothing are left out.
     """
-    known = kept.select("component_id", F.inline(_beginnings(words))).distinct()
-    known = stored(known, "beginnings")
-    own = stored(going.select("doc_id", "start", "end", "component_id", F.inline(_beginnings(words))), "beginnings")
+    known = stored(kept.select("component_id", F.inline(_beginnings(words))).distinct(), "beginnings")
+    own = going.select("doc_id", "start", "end", "component_id", F.inline(_beginnings(words)))
     met = own.join(known, ["component_id", "n", "beginning"])
     return met.groupBy("doc_id", "start", "end", "component_id").agg(F.max("n").alias("more"))
 
@@ -183,7 +182,8 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     owners = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     common = stored(owners.where("low < high").select("anchor"), "anchors")
     # A document has at most two paragraphs per word, so its list is bounded by its text.
-    wanted = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+    wanted = stored(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces")), "pieces")
+    discard(anchors, common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -274,10 +274,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         "doc_id", "start", "end", "content", "before", "after", F.coalesce("root", "content").alias("component_id")
     ).distinct()
     placed = stored(placed, "placed")
+    discard(found)
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
     keepers = stored(keepers.where("kept_doc_id < other").drop("other"), "keepers")
-    owned = stored(placed.join(keepers, "component_id"), "owned")
-    kept, going = owned.where("doc_id = kept_doc_id"), owned.where("doc_id <> kept_doc_id")
+    owned = placed.join(keepers, "component_id")
+    kept, going = stored(owned.where("doc_id = kept_doc_id"), "kept"), owned.where("doc_id <> kept_doc_id")
     # Only where no other paragraph goes on does a passage have an end to look for.
     in_text = Window.partitionBy("doc_id").orderBy("start", "end", "component_id")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
@@ -286,7 +287,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         "first": F.coalesce(F.col("start") > before, F.lit(True)),
         "last": (F.col("end") == reached) & F.coalesce(F.lead("start").over(in_text) > reached, F.lit(True)),
     })
+    ends = ends.withColumns({"before": F.when(F.col("first"), F.col("before")), "after": F.when(F.col("last"), F.col("after"))})
     ends = stored(ends, "passage-ends")
+    discard(placed)
     spans = _shared_parts(ends, kept, contents)
     ahead = _agreements(ends.where("first"), kept, "before")
     ahead = ahead.withColumn("end", F.col("start")).withColumn("start", F.col("start") - F.col("more"))
@@ -294,6 +297,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     behind = behind.withColumn("start", F.col("end")).withColumn("end", F.col("end") + F.col("more"))
     longer = ahead.unionByName(behind).drop("more").join(keepers, "component_id")
     spans = stored(spans.unionByName(longer), "spans")
+    discard(kept, ends, contents)
     # Only paragraphs that overlap or touch are one passage: words between two passages may stand nowhere else.
     in_text = Window.partitionBy("doc_id").orderBy("start", "component_id")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
