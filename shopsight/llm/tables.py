@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from shopsight.sources.storage import run_dir
 
+#: With this setting Spark deletes the shuffle files of a query once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Where the tables written by this process lie.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -18,9 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs no recomputation, and
     later plans know the table's true size: small ones are broadcast, and
     joins of large ones have two plain sides that adaptive execution can split.
+    The shuffle files behind the table are deleted as soon as it is written.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table
