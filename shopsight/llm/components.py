@@ -13,21 +13,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import stored
+from shopsight.llm.tables import discard, stored
 
 #: Rows of three numbers that may go to every executor, about 12 MB.  Beyond it both sides are shuffled.
 BROADCAST_ROWS = 500_000
 
 
 def _flattened(parent: DataFrame) -> DataFrame:
-    """Follow (node, root) pointers to their ends by pointer doubling."""
+    """Follow the (node, root) pointers of a stored table, which is deleted, to their ends by pointer doubling."""
     while True:
         up = parent.select(F.col("node").alias("root"), F.col("root").alias("higher"))
         higher = F.coalesce("higher", "root")
         moved = (higher != F.col("root")).alias("moved")
-        parent = stored(parent.join(up, "root", "left").select("node", higher.alias("root"), moved), "pointers")
+        further = stored(parent.join(up, "root", "left").select("node", higher.alias("root"), moved), "pointers")
+        discard(parent)
+        parent = further
         if parent.where("moved").isEmpty():
-            return parent.select("node", "root")
+            return parent
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,13 +56,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             found = parent
         else:
             step = parent.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            found = found.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-            found = stored(found, "roots")
+            higher = found.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+            higher = stored(higher, "roots")
+            discard(found)
+            found = higher
         at_a = parent.select(F.col("node").alias("a"), F.col("root").alias("ra"))
         at_b = parent.select(F.col("node").alias("b"), F.col("root").alias("rb"))
-        links = links.join(at_a, "a").join(at_b, "b").where("ra <> rb")
-        links = stored(links.select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct(), "links")
-    return found
+        rest = links.join(at_a, "a").join(at_b, "b").where("ra <> rb")
+        rest = stored(rest.select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct(), "links")
+        discard(links)
+        if parent is not found:
+            discard(parent)
+        links = rest
+    discard(links)
+    return found.select("node", "root")
 
 
 def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -89,18 +98,23 @@ def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
         .distinct()
     )
     links = stored(verify(pairs).select("a", "b"), "links")
+    discard(ends)
     roots = connected_components(links)
+    discard(links)
 
     root = F.coalesce("root", "item").alias("root")
     labelled = crowded.join(roots.withColumnRenamed("node", "item"), "item", "left").select("bucket", "item", root)
     labelled = stored(labelled.distinct(), "labelled")
+    discard(crowded)
     mixed = labelled.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
     still_open = stored(labelled.join(mixed.select("bucket"), "bucket"), "labelled")
+    discard(labelled)
     left = still_open.select("bucket", F.col("item").alias("a"), F.col("root").alias("ra"))
     right = still_open.select("bucket", F.col("item").alias("b"), F.col("root").alias("rb"))
     rest = left.join(right, "bucket").where("ra < rb")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(verify(rest).select("a", "b"), "links")
+    discard(still_open)
     if more.isEmpty():
         return roots
     # Known components are one link per item now.

@@ -215,10 +215,13 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             )
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return texts.mapInArrow(
+    found = texts.mapInArrow(
         read,
         "doc_id long, start int, end int, content long, shingles array<int>, before array<int>, after array<int>",
     )
+    found = stored(found, "paragraphs")
+    discard(wanted)
+    return found
 
 
 def _banded(contents: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -259,7 +262,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
     bands = tune_bands(similarity, recall, rows)
-    found = stored(shared_paragraphs(docs, bands, rows), "paragraphs")
+    found = shared_paragraphs(docs, bands, rows)
     contents = stored(found.select("content", "shingles").dropDuplicates(["content"]), "contents")
 
     def similar(pairs: DataFrame) -> DataFrame:
