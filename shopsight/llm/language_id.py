@@ -56,18 +56,33 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 @dataclass
 class LanguageModel:
-    """Languages in order, and for each the log-probability of every bucket and its own."""
+    """Languages in order, and for each the log-probability of every bucket and its own.
+
+    ``limit`` and ``spread`` tell texts in these languages from others, by
+    their mean log-probability per n-gram: the limit lies halfway between the
+    language's own texts and those of the other languages, and ``spread`` is
+    the standard deviation of a single n-gram.
+    """
 
     languages: list[str]
     grams: np.ndarray
     prior: np.ndarray
+    limit: np.ndarray
+    spread: np.ndarray
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number of the likeliest language, its probability, whether the text has a letter and is familiar.
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number of the likeliest language, its probability, and whether the text has a letter."""
+        A text is unfamiliar if its n-grams are as unlikely in that language
+        as those of a foreign text.  Short texts get the benefit of chance.
+        """
         grams, owner, lettered = character_grams(texts)
         sums = np.array([np.bincount(owner, own[grams], len(texts)) for own in self.grams]) + self.prior[:, None]
         best = sums.argmax(0)
-        return best, 1 / np.exp(sums - sums.max(0)).sum(0), lettered
+        n = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+        mean = (sums.max(0) - self.prior[best]) / n
+        familiar = mean >= self.limit[best] - 3 * self.spread[best] / np.sqrt(n)
+        return best, 1 / np.exp(sums - sums.max(0)).sum(0), lettered, familiar
 
 
 def train_language_model(docs: DataFrame, max_docs: int = 50_000, smoothing: float = 0.5) -> LanguageModel:
@@ -107,28 +122,42 @@ def train_language_model(docs: DataFrame, max_docs: int = 50_000, smoothing: flo
     table = np.zeros((len(languages), BUCKETS + 1))
     for r in rows:
         table[languages.index(r.lang), r.bucket] = r.n
-    grams = table[:, :-1] + smoothing
-    grams = np.log(grams / grams.sum(1, keepdims=True))
-    return LanguageModel(languages, grams, np.log(table[:, -1] / max(table[:, -1].sum(), 1)))
+    seen = table[:, :-1]
+    grams = np.log((seen + smoothing) / (seen + smoothing).sum(1, keepdims=True))
+    own = (seen * grams).sum(1) / np.maximum(seen.sum(1), 1)
+    spread = np.sqrt((seen * (grams - own[:, None]) ** 2).sum(1) / np.maximum(seen.sum(1), 1))
+    foreign = seen.sum(0) - seen
+    # A language without others to compare with is held against n-grams that it never had.
+    others = np.where(foreign.sum(1) > 0, (foreign * grams).sum(1) / np.maximum(foreign.sum(1), 1), grams.min(1, initial=0))
+    prior = np.log(table[:, -1] / max(table[:, -1].sum(), 1))
+    return LanguageModel(languages, grams, prior, (own + others) / 2, spread)
 
 
 def identify_language(model: LanguageModel, text: str = "text") -> F.Column:
-    """Struct of ``lang`` and ``score`` for the whole text: ``und`` and 0 if it is null or has no letter."""
+    """Struct of ``lang``, ``score`` and ``familiar`` for the whole text.
+
+    A text that is null or has no letter gets ``und``, 0 and false.
+    ``familiar`` is false too if the text is in none of the model's languages.
+    """
     names = np.array([*model.languages, "und"], dtype=object)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, familiar boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        langs, scores, known = [], [], []
         for batch in text_slices(iter([pa.record_batch([texts], ["text"])]), limit=1 << 18):
             if not model.languages:
                 langs += ["und"] * batch.num_rows
                 scores.append(np.zeros(batch.num_rows))
+                known.append(np.zeros(batch.num_rows, dtype=bool))
                 continue
-            best, score, lettered = model.predict(batch.column("text"))
+            best, score, lettered, familiar = model.predict(batch.column("text"))
             langs += names[np.where(lettered, best, len(names) - 1)].tolist()
             scores.append(np.where(lettered, score, 0.0))
+            known.append(lettered & familiar)
         return pa.StructArray.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["lang", "score"]
+            [pa.array(langs, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)])),
+             pa.array(np.concatenate(known or [np.zeros(0, dtype=bool)]))],
+            ["lang", "score", "familiar"],
         )
 
     # Filters on the result then stay above it, so that it is computed once.

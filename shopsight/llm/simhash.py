@@ -68,16 +68,18 @@ def text_fingerprints(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarr
     return out
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row; see :func:`text_fingerprints`."""
+def fingerprints(docs: DataFrame, shingle: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fp`` (the fingerprint as a signed long) and ``carry`` of every row; see :func:`text_fingerprints`."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             fp = text_fingerprints(batch.column("text"), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
+            carried = [batch.column(c) for c in carry]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fp), *carried], ["doc_id", "fp", *carry])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(hashed, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
+    types = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return rows.mapInArrow(hashed, f"doc_id long, fp long{types}")
 
 
 def wildcard_keys(fp: str, max_bits: int) -> F.Column:
@@ -98,11 +100,13 @@ def wildcard_keys(fp: str, max_bits: int) -> F.Column:
     return F.array(*keys)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
     """Link documents whose fingerprints differ in at most ``max_bits`` (1 to 62) bits.
 
     Returns one row per input row: ``doc_id``, ``fp`` and ``component_id``,
-    the smallest ``doc_id`` that can be reached over links, itself included.
+    the smallest ``doc_id`` that can be reached over links, itself included,
+    then ``root``, a fingerprint of the component that no other one has, and
+    the columns ``carry``.
     Null, empty and blank texts have fingerprint 0 and are linked like any
     other.  Rows with a null ``doc_id`` get a component but never name one,
     unless all its rows have none.  An empty table gives no rows, and other
@@ -111,7 +115,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     Equal fingerprints are one item from the start, however many copies there
     are, so only distinct fingerprints are indexed and compared.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    prints = stored(fingerprints(docs, shingle, carry), "fingerprints")
     items = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     # Every item becomes 64 rows, so small tasks are cut from what reads as a small table.
     items = items.repartition(items.count() // ITEMS_PER_TASK + 1)
@@ -127,8 +131,32 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     )
     rooted = items.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
-    named = stored(rooted.join(names, "root").select("fp", "component_id"), "components")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = stored(rooted.join(names, "root").select("fp", "component_id", "root"), "components")
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id", "root", *carry)
+
+
+def one_per_component(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """Exactly one row of each near-duplicate component, with all columns of ``docs``.
+
+    The row with the smallest ``doc_id`` stays; null ids come last, and of
+    different texts with one id the one with the smallest SHA-256 stays.  Rows
+    equal in both are interchangeable.  An empty table gives no rows.
+    """
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+        F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256).alias("digest"),
+    )
+    found = near_duplicates(rows, shingle, max_bits, carry=("digest",))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    counted = stored(found.groupBy("root", own.alias("own")).agg(F.count("*").alias("n")), "row-counts")
+    first = counted.groupBy("root").agg(F.min("own").alias("first"))
+    # Only rows that go and rows that are there several times need to be looked up.
+    marked = counted.join(first, "root").withColumn("goes", F.col("own") != F.col("first")).where("goes or n > 1")
+    marked = stored(marked.select("own", "goes"), "row-marks")
+    looked_up = rows.select("row", own.alias("own")).join(marked, "own", "left")
+    single = looked_up.where("goes is null").select("row.*")
+    repeated = looked_up.where("not goes").groupBy("own").agg(F.first("row").alias("row")).select("row.*")
+    return single.unionByName(repeated)
 
 
 def documents_with_components(docs: DataFrame) -> DataFrame:

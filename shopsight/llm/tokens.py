@@ -17,7 +17,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordStore:
-    """Token ids of the text units seen so far, found by 64-bit hash and kept flat.
+    """Token ids of the text units seen so far, found by 64-bit hash, then byte for byte, and kept flat.
 
     ``encode`` maps a list of units (UTF-8) to their flat ids and the number
     of ids of each.  ``blanks`` says whether white space belongs to the unit
@@ -33,6 +33,8 @@ class WordStore:
         self._index: dict[int, int] = {}
         self._flat = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1, np.int64)
+        self._units = np.zeros(1 << 16, np.uint8)
+        self._unit_ends = np.zeros(1, np.int64)
 
     def _add(self, hashes: list[int], units: list[bytes]) -> None:
         flat, lengths = self._encode(units)
@@ -41,9 +43,21 @@ class WordStore:
         if ends[-1] > len(self._flat):
             self._flat = np.concatenate((self._flat[:used], np.zeros(int(ends[-1]), np.uint32)))
         self._flat[used : ends[-1]] = flat
+        stops = self._unit_ends[-1] + np.cumsum([len(u) for u in units])
+        if stops[-1] > len(self._units):
+            self._units = np.concatenate((self._units, np.zeros(int(stops[-1]), np.uint8)))
+        self._units[self._unit_ends[-1] : stops[-1]] = np.frombuffer(b"".join(units), np.uint8)
+        self._unit_ends = np.concatenate((self._unit_ends, stops))
         self._index.update(zip(hashes, range(len(self._index), len(self._index) + len(hashes))))
         self._ends = np.concatenate((self._ends, ends))
 
+    def _holds(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, place: np.ndarray) -> bool:
+        """Whether the spans of ``data`` are the stored units at ``place``."""
+        begin, sizes = self._unit_ends[place], ends - starts
+        if not np.array_equal(self._unit_ends[place + 1] - begin, sizes):
+            return False
+        return np.array_equal(ragged_take(self._units, begin, sizes), ragged_take(data, starts, sizes))
+
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat token ids of ``texts`` and the offset at which each text starts (plus the end)."""
         data, offsets = joined_bytes(texts, end="")
@@ -59,6 +73,15 @@ class WordStore:
             spans = zip(starts[at].tolist(), ends[at].tolist())
             self._add([keys[i] for i in new], [whole[a:b] for a, b in spans])
         place = np.fromiter(map(self._index.__getitem__, keys), np.int64, len(keys))[which]
+        if not self._holds(data, starts, ends, place):
+            # Different units with one hash: encode this slice's units by their bytes.
+            whole = data.tobytes()
+            units = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            number = {unit: i for i, unit in enumerate(dict.fromkeys(units))}
+            flat, lengths = self._encode(list(number))
+            at = np.fromiter(map(number.__getitem__, units), np.int64, len(units))
+            begin, lengths = (np.cumsum(lengths) - lengths)[at], np.asarray(lengths)[at]
+            return ragged_take(flat, begin, lengths), np.concatenate(([0], np.cumsum(lengths)))[first]
         begin = self._ends[place]
         lengths = self._ends[place + 1] - begin
         return ragged_take(self._flat, begin, lengths), np.concatenate(([0], np.cumsum(lengths)))[first]
