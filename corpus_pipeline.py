@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, identify, deduplicate and pack.
 
 Each stage takes (spark, docs, data_dir) and returns a table that is written
-and read again before the next stage.
+and read again before the next stage.  Null texts count as empty, extra columns
+stay up to the last stage, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from shopsight.llm.language_id import identify_language, train_language_model
 from shopsight.llm.packing import pack_documents
 from shopsight.llm.paragraphs import repeated_passages, without_passages
 from shopsight.llm.quality_gam import quality_scores, train_quality_model
-from shopsight.llm.simhash import near_duplicates
+from shopsight.llm.simhash import one_per_component
 from shopsight.llm.tables import stored
 from shopsight.llm.tokens import tokenizer_path
 from shopsight.sources.storage import table_path
@@ -26,15 +27,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language of the corpus, identified with a probability of 0.5 or more."""
+    """Documents in a language of the corpus, identified with a probability of 0.5 or more.
+
+    Texts without a letter go, and so do those in languages that no document is labelled with.
+    """
     found = docs.select(F.struct(*docs.columns).alias("row"), identify_language(train_language_model(docs)).alias("found"))
-    return found.where("found.lang <> 'und' and found.score >= 0.5").select("row.*")
+    return found.where("found.familiar and found.score >= 0.5").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id."""
-    others = near_duplicates(docs, shingle=3, max_bits=3).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(others, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, null ids last."""
+    return one_per_component(docs, shingle=3, max_bits=3)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
