@@ -66,14 +66,25 @@ def curve_index(cells: list[Column], bits: int) -> Column:
     return F.floor(F.aggregate(corners, F.lit(0).cast("long"), descend) / states)
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order; of a text the first six bytes count, null comes first."""
-    if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-        value = F.conv(head, 16, 10).cast("double")
-    else:
-        value = F.col(name).cast("double")
-    return F.coalesce(value, F.lit(-1.0))
+def _text_edges(values: DataFrame, cells: int) -> list[str]:
+    """Upper ends of all cells but the last, which cut a text column ``value`` into about equally many rows.
+
+    Texts are compared whole.  Only distinct values are sorted, and only the
+    edges reach the driver.
+    """
+    counts = values.where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    counts = stored(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "shard-values")
+    parts = counts.groupBy("part").agg(F.sum("n").alias("held"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = parts.select(
+        "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"), F.sum("held").over(everywhere).alias("total")
+    )
+    in_part = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("first", F.sum("n").over(in_part) - F.col("n")).join(parts, "part")
+    cell = F.expr(f"(before + first) * {cells} div total").alias("cell")
+    edges = placed.groupBy(cell).agg(F.max("value").alias("edge")).orderBy("cell").collect()
+    return [r.edge for r in edges[:-1]]
 
 
 def hilbert_shards(
@@ -82,7 +93,7 @@ def hilbert_shards(
     """Cut documents, in Hilbert order of the columns ``by`` and their size, into equal runs.
 
     Each dimension is quantised into ``2**bits`` cells of about equally many
-    rows.  Rows in one cell follow each other by ``doc_id``.  Shard sizes
+    rows; texts are told apart and ordered by their whole length.  Rows in one cell follow each other by ``doc_id``.  Shard sizes
     differ by one row at most, whatever values are frequent.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8 for the id;
@@ -92,21 +103,31 @@ def hilbert_shards(
     an empty table gives no rows.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    texts = [dict(docs.dtypes)[c] == "string" for c in by] + [False]
+    # Null numbers come first; null texts are in the first cell as well.
+    values = [F.col(c) if text else F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))) for c, text in zip(by, texts)]
+    values.append(F.octet_length(data).cast("double"))
     rows = stored(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             (F.octet_length(data) + 8).cast("long").alias("size"),
             F.crc32(data).alias("text_crc32"),
-            F.array(*[_number(docs, c) for c in by], F.octet_length(data).cast("double")).alias("point"),
+            F.struct(*[value.alias(f"d{i}") for i, value in enumerate(values)]).alias("point"),
             F.struct(*carry, F.lit(None).alias("_")).alias("carried") if carry else F.lit(0).alias("carried"),
         ),
         "shard-rows",
     )
     dims = len(by) + 1
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    edges = rows.agg(*[F.percentile_approx(F.col("point")[i], shares, 10_000) for i in range(dims)]).first()
+    places = [F.col(f"point.d{i}") for i in range(dims)]
+    numbers = rows.agg(*[F.percentile_approx(F.lit(0.0) if text else p, shares, 10_000) for p, text in zip(places, texts)]).first()
+    edges = [
+        _text_edges(rows.select(p.alias("value")), 1 << bits) if text else of_numbers or []
+        for p, text, of_numbers in zip(places, texts, numbers)
+    ]
     cells = [
-        reduce(lambda a, b: a + b, [(F.col("point")[i] > e).cast("int") for e in edges[i] or [0.0]]) for i in range(dims)
+        reduce(lambda a, b: a + b, [F.coalesce((p > F.lit(e)).cast("int"), F.lit(0)) for e in own], F.lit(0))
+        for p, own in zip(places, edges)
     ]
     ordered = rows.withColumn("curve", curve_index(cells, bits)).drop("point")
     ordered = ordered.orderBy("curve", "doc_id", "size", "text_crc32")
@@ -131,8 +152,14 @@ def hilbert_shards(
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write whole documents to ``path``, one folder per shard, each file a run of the curve."""
-    kept = tuple(c for c in docs.columns if c not in ("doc_id", "size", "text_crc32", "curve", "shard", "slot"))
+    """Write whole documents to ``path``, one folder per shard, each file a run of the curve.
+
+    The columns that say where a document lies are added to its own, so a
+    document column of such a name is an error.
+    """
+    if clash := {"size", "text_crc32", "curve", "shard", "slot"} & set(docs.columns):
+        raise ValueError(f"rename these columns first: {', '.join(sorted(clash))}")
+    kept = tuple(c for c in docs.columns if c != "doc_id")
     placed = hilbert_shards(docs, carry=kept, **options)
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
