@@ -91,17 +91,65 @@ def _beginnings(words: str) -> F.Column:
     return F.transform(lengths, lambda n: F.struct(n.alias("n"), F.xxhash64(F.slice(words, 1, n)).alias("beginning")))
 
 
-def _agreements(going: DataFrame, kept: DataFrame, words: str) -> DataFrame:
-    """How many words of ``words`` each removed paragraph shares with one of the kept document's, from the first on.
+def edge_words(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``edges`` with hashes of the words that follow there, nearest first, as far as a passage can go on.
 
-    Both sides have ``component_id``.  Every beginning is looked up by its
-    hash, so rows grow with the paragraphs and not with pairs of them.
-    Paragraphs (``doc_id``, ``start``, ``end``) that share nothing are left out.
+    An edge lies before word number ``at`` of ``doc_id``; ``onwards`` tells
+    whether the words after it or those before it count.  Only documents with
+    an edge are read.
     """
-    known = stored(kept.select("component_id", F.inline(_beginnings(words))).distinct(), "beginnings")
-    own = going.select("doc_id", "start", "end", "component_id", F.inline(_beginnings(words)))
-    met = own.join(known, ["component_id", "n", "beginning"])
-    return met.groupBy("doc_id", "start", "end", "component_id").agg(F.max("n").alias("more"))
+    given = [c for c in edges.columns if c != "doc_id"]
+    # A paragraph has two edges, so a document's list is bounded by its text.
+    wanted = stored(edges.groupBy("doc_id").agg(F.collect_set(F.struct(*given)).alias("edges")), "edges")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, words, first, _ = _shingles(batch.column("text"))
+            of_text = batch.column("edges")
+            edge = of_text.flatten()
+            text = np.repeat(np.arange(len(of_text)), np.diff(of_text.offsets.to_numpy()))
+            at = edge.field("at").to_numpy()
+            # Of a repeated id with several texts, each text has the edges that lie in it.
+            fits = np.flatnonzero(at <= np.diff(first)[text])
+            if not len(fits):
+                continue
+            edge, text, at = edge.take(pa.array(fits)), text[fits], at[fits]
+            onwards = edge.field("onwards").to_numpy(zero_copy_only=False)
+            place = first[text] + at
+            left = np.minimum(np.where(onwards, first[text + 1] - place, at), PASSAGE - PARAGRAPH + 1)
+            both_ways = np.concatenate((words, words[::-1]))
+            found = _lists(both_ways, np.where(onwards, place, 2 * len(words) - place), left)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text)), *(edge.field(c) for c in given), found], ["doc_id", *given, "words"]
+            )
+
+    types = ", ".join(f"{c} {edges.schema[c].dataType.simpleString()}" for c in given)
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    found = stored(texts.mapInArrow(read, f"doc_id long, {types}, words array<int>"), "edge-words")
+    discard(wanted)
+    return found
+
+
+def _extensions(docs: DataFrame, ends: DataFrame, kept: DataFrame) -> DataFrame:
+    """Words next to the removed passages that the kept document has next to its paragraph of the same component too.
+
+    Every beginning of the words at an edge is looked up by its hash, so rows
+    grow with the passages and not with pairs of them.
+    """
+    edge = lambda onwards: F.struct(F.lit(onwards).alias("onwards"), F.col("end" if onwards else "start").alias("at"))
+    going = ends.select("doc_id", "component_id", F.explode(F.array(F.when(F.col("first"), edge(False)), F.when(F.col("last"), edge(True)))).alias("edge"))
+    going = going.where("edge is not null").select("doc_id", "component_id", "edge.*", F.lit(False).alias("stays"))
+    own = kept.select("doc_id", "component_id", F.inline(F.array(edge(False), edge(True))), F.lit(True).alias("stays"))
+    own = own.join(going.select("component_id", "onwards").distinct(), ["component_id", "onwards"], "left_semi")
+    edges = edge_words(docs, going.unionByName(own))
+    key = ["component_id", "onwards", "n", "beginning"]
+    known = edges.where("stays").select("component_id", "onwards", F.inline(_beginnings("words"))).distinct()
+    met = edges.where("not stays").select("doc_id", "component_id", "onwards", "at", F.inline(_beginnings("words")))
+    met = met.join(stored(known, "beginnings"), key)
+    longest = met.groupBy("doc_id", "component_id", "onwards", "at").agg(F.max("n").alias("more"))
+    return longest.select(
+        "doc_id", F.expr("if(onwards, at, at - more)").alias("start"), F.expr("if(onwards, at + more, at)").alias("end"), "component_id"
+    )
 
 
 def _shared_parts(going: DataFrame, kept: DataFrame, contents: DataFrame) -> DataFrame:
@@ -113,7 +161,8 @@ def _shared_parts(going: DataFrame, kept: DataFrame, contents: DataFrame) -> Dat
     key = ["doc_id", "start", "end", "component_id", "kept_doc_id"]
     same = kept.select("component_id", "content").distinct()
     edited = stored(going.join(same, ["component_id", "content"], "left_anti").select(*key, "content"), "edited")
-    known = same.join(contents, "content").select("component_id", F.explode("shingles").alias("shingle")).distinct()
+    compared = same.join(edited.select("component_id").distinct(), "component_id", "left_semi")
+    known = compared.join(contents, "content").select("component_id", F.explode("shingles").alias("shingle")).distinct()
     own = edited.join(contents, "content").select(*key, F.posexplode("shingles").alias("at", "shingle"))
     found = own.join(stored(known, "kept-shingles"), ["component_id", "shingle"]).groupBy(*key).agg(
         F.min("at").alias("first_at"), F.max("at").alias("last_at")
@@ -174,9 +223,7 @@ def paragraph_anchors(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """Paragraphs with an anchor that another document has too, with hashes of their shingles.
 
-    ``content`` is a hash of their set of shingles.  ``before`` and ``after``
-    have hashes of the words around them, nearest first, as far as a passage
-    can reach without holding another paragraph.
+    ``content`` is a hash of their set of shingles.
     """
     anchors = stored(paragraph_anchors(docs, bands, rows), "anchors")
     owners = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -187,7 +234,7 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            shingles, words, first, _ = _shingles(batch.column("text"))
+            shingles, _, first, _ = _shingles(batch.column("text"))
             pieces = batch.column("pieces")
             text = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
             piece = pieces.flatten().to_numpy()
@@ -204,22 +251,15 @@ def shared_paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             ordered = inside[np.lexsort((inside, owner))]
             ordered[1:][(ordered[1:] == ordered[:-1]) & (owner[1:] == owner[:-1])] = 0
             content = mixed(np.add.reduceat(mixed(ordered), edges))
-            reach = PASSAGE - PARAGRAPH + 1
-            ahead = np.minimum(first[text + 1] - at - size, reach)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                  pa.array((start + size).astype(np.int32)), pa.array(content.view(np.int64)),
-                 _lists(shingles, at, count), _lists(words[::-1], len(words) - at, np.minimum(start, reach)),
-                 _lists(words, at + size, ahead)],
-                ["doc_id", "start", "end", "content", "shingles", "before", "after"],
+                 _lists(shingles, at, count)],
+                ["doc_id", "start", "end", "content", "shingles"],
             )
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    found = texts.mapInArrow(
-        read,
-        "doc_id long, start int, end int, content long, shingles array<int>, before array<int>, after array<int>",
-    )
-    found = stored(found, "paragraphs")
+    found = stored(texts.mapInArrow(read, "doc_id long, start int, end int, content long, shingles array<int>"), "paragraphs")
     discard(wanted)
     return found
 
@@ -272,10 +312,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         return pairs.join(a, "a").join(b, "b").where(shared >= similarity * either)
 
     roots = bucket_components(_banded(contents, bands, rows), similar)
-    placed = found.select("doc_id", "start", "end", "content", "before", "after").join(roots.withColumnRenamed("node", "content"), "content", "left")
-    placed = placed.select(
-        "doc_id", "start", "end", "content", "before", "after", F.coalesce("root", "content").alias("component_id")
-    ).distinct()
+    placed = found.select("doc_id", "start", "end", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
+    placed = placed.select("doc_id", "start", "end", "content", F.coalesce("root", "content").alias("component_id")).distinct()
     placed = stored(placed, "placed")
     discard(found)
     keepers = placed.groupBy("component_id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("other"))
@@ -290,15 +328,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         "first": F.coalesce(F.col("start") > before, F.lit(True)),
         "last": (F.col("end") == reached) & F.coalesce(F.lead("start").over(in_text) > reached, F.lit(True)),
     })
-    ends = ends.withColumns({"before": F.when(F.col("first"), F.col("before")), "after": F.when(F.col("last"), F.col("after"))})
     ends = stored(ends, "passage-ends")
     discard(placed)
     spans = _shared_parts(ends, kept, contents)
-    ahead = _agreements(ends.where("first"), kept, "before")
-    ahead = ahead.withColumn("end", F.col("start")).withColumn("start", F.col("start") - F.col("more"))
-    behind = _agreements(ends.where("last"), kept, "after")
-    behind = behind.withColumn("start", F.col("end")).withColumn("end", F.col("end") + F.col("more"))
-    longer = ahead.unionByName(behind).drop("more").join(keepers, "component_id")
+    longer = _extensions(docs, ends, kept).join(keepers, "component_id")
     spans = stored(spans.unionByName(longer), "spans")
     discard(kept, ends, contents)
     # Only paragraphs that overlap or touch are one passage: words between two passages may stand nowhere else.
