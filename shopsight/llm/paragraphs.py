@@ -85,14 +85,17 @@ def _lists(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(_short_hashes(ragged_take(flat, starts, lengths)).view(np.int32)))
 
 
-def _beginnings(words: str) -> F.Column:
-    """Length and hash of every beginning of an array, the empty one left out."""
-    lengths = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words))).otherwise(F.array().cast("array<int>"))
-    return F.transform(lengths, lambda n: F.struct(n.alias("n"), F.xxhash64(F.slice(words, 1, n)).alias("beginning")))
+def beginning_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of every beginning of each run of ``words``; ``lengths`` has the words of each run."""
+    edges = np.cumsum(lengths) - lengths
+    place = np.arange(len(words)) - np.repeat(edges, lengths)
+    factors = mixed(np.arange(1, int(lengths.max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.append(np.uint64(0), np.cumsum(words * factors[place]))
+    return mixed(sums[1:] - np.repeat(sums[edges], lengths))
 
 
-def edge_words(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """``edges`` with hashes of the words that follow there, nearest first, as far as a passage can go on.
+def with_beginnings(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``edges`` with what follows there: hashes of the nearest word, the nearest two and so on, as far as a passage can go on.
 
     An edge lies before word number ``at`` of ``doc_id``; ``onwards`` tells
     whether the words after it or those before it count.  Only documents with
@@ -118,14 +121,16 @@ def edge_words(docs: DataFrame, edges: DataFrame) -> DataFrame:
             place = first[text] + at
             left = np.minimum(np.where(onwards, first[text + 1] - place, at), PASSAGE - PARAGRAPH + 1)
             both_ways = np.concatenate((words, words[::-1]))
-            found = _lists(both_ways, np.where(onwards, place, 2 * len(words) - place), left)
+            near = ragged_take(both_ways, np.where(onwards, place, 2 * len(words) - place), left)
+            hashes = pa.array(beginning_hashes(near, left).view(np.int64))
+            found = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left)).astype(np.int32)), hashes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), *(edge.field(c) for c in given), found], ["doc_id", *given, "words"]
+                [batch.column("doc_id").take(pa.array(text)), *(edge.field(c) for c in given), found], ["doc_id", *given, "beginnings"]
             )
 
     types = ", ".join(f"{c} {edges.schema[c].dataType.simpleString()}" for c in given)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    found = stored(texts.mapInArrow(read, f"doc_id long, {types}, words array<int>"), "edge-words")
+    found = stored(texts.mapInArrow(read, f"doc_id long, {types}, beginnings array<bigint>"), "beginnings")
     discard(wanted)
     return found
 
@@ -141,12 +146,12 @@ def _extensions(docs: DataFrame, ends: DataFrame, kept: DataFrame) -> DataFrame:
     going = going.where("edge is not null").select("doc_id", "component_id", "edge.*", F.lit(False).alias("stays"))
     own = kept.select("doc_id", "component_id", F.inline(F.array(edge(False), edge(True))), F.lit(True).alias("stays"))
     own = own.join(going.select("component_id", "onwards").distinct(), ["component_id", "onwards"], "left_semi")
-    edges = edge_words(docs, going.unionByName(own))
-    key = ["component_id", "onwards", "n", "beginning"]
-    known = edges.where("stays").select("component_id", "onwards", F.inline(_beginnings("words"))).distinct()
-    met = edges.where("not stays").select("doc_id", "component_id", "onwards", "at", F.inline(_beginnings("words")))
-    met = met.join(stored(known, "beginnings"), key)
-    longest = met.groupBy("doc_id", "component_id", "onwards", "at").agg(F.max("n").alias("more"))
+    edges = with_beginnings(docs, going.unionByName(own))
+    each = F.posexplode("beginnings").alias("n", "beginning")
+    known = edges.where("stays").select("component_id", "onwards", each).distinct()
+    met = edges.where("not stays").select("doc_id", "component_id", "onwards", "at", each)
+    met = met.join(stored(known, "beginnings"), ["component_id", "onwards", "n", "beginning"])
+    longest = met.groupBy("doc_id", "component_id", "onwards", "at").agg((F.max("n") + 1).alias("more"))
     return longest.select(
         "doc_id", F.expr("if(onwards, at, at - more)").alias("start"), F.expr("if(onwards, at + more, at)").alias("end"), "component_id"
     )
