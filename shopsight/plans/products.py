@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -73,23 +74,30 @@ def basket_rules(raw: DataFrame, percent: int = 1, confidence: float = 0.5) -> D
 
 
 def _matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Match the returns of a sorted partition; only purchases with units left are remembered."""
-    key, left = None, []
+    """Match the returns of a sorted partition; only purchases with units left are remembered.
+
+    They are kept by the units left, latest first, so a return looks at one
+    purchase per number of units and not at all that are open.
+    """
+    key, left, seen = None, {}, 0
     for batch in batches:
         found = []
         for row in batch.itertuples(index=False):
             if (row.customer_id, row.stock_code) != key:
-                key, left = (row.customer_id, row.stock_code), []
+                key, left = (row.customer_id, row.stock_code), {}
             if not row.returned:
-                left.append([row.units, row.index_no, row.at])
+                seen += 1
+                heappush(left.setdefault(row.units, []), (-seen, row.index_no, row.at))
                 continue
-            place = next((i for i in range(len(left) - 1, -1, -1) if left[i][0] >= row.units), None)
+            units = min((n for n in left if n >= row.units), key=lambda n: left[n][0], default=None)
             line = days = None
-            if place is not None:
-                left[place][0] -= row.units
-                line, days = left[place][1], (row.at - left[place][2]) // MICROS_PER_DAY
-                if not left[place][0]:
-                    del left[place]
+            if units is not None:
+                purchase = heappop(left[units])
+                if not left[units]:
+                    del left[units]
+                if units > row.units:
+                    heappush(left.setdefault(units - row.units, []), purchase)
+                line, days = purchase[1], (row.at - purchase[2]) // MICROS_PER_DAY
             found.append((row.index_no, row.customer_id, row.stock_code, row.units, line, days))
         names = ["cancel_line_id", "customer_id", "stock_code", "units", "purchase_line_id", "days_between"]
         yield pd.DataFrame(found, columns=names).astype({"purchase_line_id": "Int64", "days_between": "Int64"})

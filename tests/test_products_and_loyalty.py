@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 from math import lgamma, log
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shopsight.plans import loyalty, products
@@ -107,3 +109,21 @@ def test_repurchase_probability_is_the_penalised_optimum(spark, scratch):
     assert np.abs(z.T @ (known["label"] - p) / len(z) - 0.01 * w).max() < 1e-6
     with pytest.raises(ValueError):
         loyalty.repurchase_probability(spark, _table(spark, [("1", 1, "A", 1, 0)]), scratch)
+
+
+def test_many_open_purchases_match_like_a_search_through_all():
+    r = random.Random(7)
+    rows = [(i, 1, "cup", r.random() < 0.45, r.randrange(1, 9), i) for i in range(3000)]
+    columns = ["index_no", "customer_id", "stock_code", "returned", "units", "at"]
+    batches = (pd.DataFrame(rows[i : i + 700], columns=columns) for i in range(0, len(rows), 700))
+    found = pd.concat(products._matched(batches))
+    left, expected = {}, []
+    for line, _, _, returned, units, _ in rows:
+        if returned:
+            bought = max((k for k, n in left.items() if n >= units), default=None)
+            expected.append((line, bought))
+            if bought is not None:
+                left[bought] -= units
+        else:
+            left[line] = units
+    assert [(a, None if pd.isna(b) else b) for a, b in zip(found.cancel_line_id, found.purchase_line_id)] == expected
