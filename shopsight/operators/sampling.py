@@ -6,8 +6,9 @@ rows depend on how the input is partitioned.  Here the sample has exactly
 ``m = round(fraction x n)`` rows, each an independent uniform draw over the
 rows, and the result depends only on the seed and the data:
 
-1. every row goes to a bucket by a hash of its key, and the rows per
-   bucket are counted (one small table: a row per bucket);
+1. every row goes to one of 20,000 cells by a hash of its key, and the
+   rows per cell are counted, which also tells how many rows there are;
+   neighbouring cells form the buckets (one small table: a row per bucket);
 2. how many of the m draws land in each bucket is one multinomial draw
    with the bucket sizes as weights, made with a seeded generator on that
    small table - m iid uniform draws over all rows split across buckets
@@ -49,22 +50,20 @@ def sample_with_replacement(df: DataFrame, key: str, fraction: float = 0.2, seed
     ``key`` must identify a row; rows may be drawn several times or not at all.
     """
     spark = df.sparkSession
-    n = df.select(key).count()
+    cell = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(key)), F.lit(MOST_BUCKETS))
+    cells = df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("size")).toPandas()
+    n = int(cells["size"].sum())
     m = sample_size(n, fraction)
     if m == 0:
         return df.limit(0)
     buckets = _bucket_count(n)
-    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), F.col(key)), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = sorted(
-        (int(r["_bucket"]), int(r["size"]))
-        for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("size")).collect()
-    )
+    tagged = df.withColumn("_bucket", F.floor(cell * buckets / MOST_BUCKETS).cast("int"))
+    sizes = sorted(cells.groupby(cells["cell"] * buckets // MOST_BUCKETS)["size"].sum().items())
     rng = np.random.default_rng([int(seed), 0x5A4D])
     weights = np.array([s for _, s in sizes], dtype=float)
     per_bucket = rng.multinomial(m, weights / weights.sum())
     plan = spark.createDataFrame(
-        [(b, s, int(k)) for (b, s), k in zip(sizes, per_bucket) if k > 0],
+        [(int(b), int(s), int(k)) for (b, s), k in zip(sizes, per_bucket) if k > 0],
         "_bucket int, _size long, _draws long",
     )
     draws = plan.select(
