@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.dates import MICROS_PER_DAY
 from shopsight.functions.numeric import starts_with_c
+from shopsight.operators.itemsets import frequent_sets
 from shopsight.sources.invoices import distinct_lines, read_invoice_lines
 from shopsight.sources.storage import table_path
 
@@ -59,17 +59,16 @@ def basket_rules(raw: DataFrame, percent: int = 1, confidence: float = 0.5) -> D
     """
     bought = raw.where(~starts_with_c() & (F.col("quantity") > 0) & F.col("stock_code").isNotNull())
     baskets = bought.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
-    n = bought.agg(F.count_distinct("invoice_no")).first()[0]
-    # Half a basket below the smallest count allowed, so rounding can't move the limit.
-    least = max(-(-percent * n // 100) - 0.5, 0) / max(n, 1)
-    rules = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets).associationRules
-    return rules.select(
-        F.sort_array("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * n).cast("long").alias("baskets"),
-        "support",
-        "confidence",
-        "lift",
+    n, held = frequent_sets(baskets, percent)
+    rules = []
+    for items, count in held.items():
+        for i, consequent in enumerate(items if len(items) > 1 else ()):
+            antecedent = items[:i] + items[i + 1 :]
+            share = count / held[antecedent]
+            if share >= confidence:
+                rules.append((list(antecedent), consequent, count, count / n, share, share / (held[consequent,] / n)))
+    return raw.sparkSession.createDataFrame(
+        rules, "antecedent array<string>, consequent string, baskets long, support double, confidence double, lift double"
     )
 
 

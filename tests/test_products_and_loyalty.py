@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
@@ -11,8 +12,10 @@ from math import lgamma, log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from shopsight.operators.itemsets import set_counter
 from shopsight.plans import loyalty, products
 from shopsight.sources.invoices import RAW_LINE_SCHEMA
 
@@ -45,6 +48,20 @@ def test_basket_rules(spark):
     assert products.basket_rules(_table(spark, [("C1", 1, "A", -1, 0)])).count() == 0
 
 
+def test_counting_baskets_needs_no_more_memory_for_more_of_them():
+    baskets = pa.record_batch({"items": pa.array([["A", "B"], ["B", "C", "other"], ["A", "B", "C"]] * 3000)})
+
+    def peak(n: int) -> int:
+        tracemalloc.start()
+        (found,) = set_counter(["A", "B", "C"], np.array([(0, 1), (1, 2), (0, 2)]))(baskets for _ in range(n))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found.to_pydict() == {"place": [0, 1, 2], "n": [6000 * n, 6000 * n, 3000 * n]}
+        return most
+
+    assert peak(20) < 1.5 * peak(2)
+
+
 def test_match_cancellations(spark):
     rows = [
         ("1", 1, "A", 5, 0), ("2", 1, "A", 3, 2), ("C1", 1, "A", -4, 3),  # only the first sale has 4 units
