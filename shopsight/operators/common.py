@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 _KEY = "_one_row_key"
 
+#: Rows of one key column that a task groups at once.
+KEYS_PER_TASK = 1_000_000
+
+
+def spread_keys(df: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key``, equal ones together, in tasks of about a million.
+
+    For a nearly unique column: grouping it before the shuffle would save
+    nothing, and what a task holds doesn't grow with the table.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    return keys.repartition(-(-keys.count() // KEYS_PER_TASK) or 1, key)
+
 
 def join_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Put the columns of a one-row table (totals, parameters) on every row of ``df``.

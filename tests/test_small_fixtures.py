@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.dates import elapsed_days, month_label, timestamp_ntz
 from shopsight.functions.numeric import round_half_even
+from shopsight.operators import common
 from shopsight.operators.binning import quantile_bins
 from shopsight.operators.kmeans import assign_clusters, kmeans_fit, kmeans_sweep
+from shopsight.operators.profile import profile_overview
 from shopsight.operators.quantiles import exact_quantiles, value_ranks
 from shopsight.operators.sampling import sample_with_replacement
 from shopsight.operators.scaling import log_standardize, standardize
 from shopsight.plans import cohorts, invoices, rfm
-from shopsight.sources.invoices import RAW_LINE_SCHEMA
+from shopsight.sources import invoices as invoice_source
+from shopsight.sources.invoices import RAW_LINE_SCHEMA, without_repeats
 
 SNAPSHOT = "2011-12-10 00:00:00"
 
@@ -347,3 +350,23 @@ def test_cohort_line_averages_by_hand(lines):
         ("2011-01-01", 11): (1, 1.0, 30.0),
         ("2011-11-01", 1): (3, pytest.approx(10 / 3), pytest.approx(20 / 3)),
     }
+
+
+def test_few_repeats_move_only_their_keys(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("if(id < 990, id, id - 10) AS index_no", "repeat('x', 50) AS note")
+    rows = rows.union(spark.sql("SELECT CAST(NULL AS BIGINT), 'y' UNION ALL SELECT NULL, 'y'"))
+    found = without_repeats(rows)
+    assert found.count() == found.distinct().count() == 991
+    # Rows that occur once are only looked up among the repeated keys.
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(invoice_source, "BROADCAST_KEYS", 5)
+    assert sorted(without_repeats(rows).collect(), key=str) == sorted(found.collect(), key=str)
+
+
+def test_more_keys_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(common, "KEYS_PER_TASK", 100)
+    keys = spark.range(2500).selectExpr("if(id % 5 = 0, NULL, id % 1250) AS id")
+    spread = common.spread_keys(keys, "id")
+    assert spread.rdd.getNumPartitions() == 20 and spread.count() == 2000
+    got = profile_overview(keys, key="id").first()
+    assert (got.rows, got.missing_cells, got.duplicate_rows) == (2500, 500, 1500)
