@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.dates import MICROS_PER_DAY, month_start
 from shopsight.functions.numeric import line_total, starts_with_c
 from shopsight.operators.sampling import sample_with_replacement
-from shopsight.sources.invoices import clean_invoice_lines, distinct_lines, read_invoice_lines
+from shopsight.sources.invoices import clean_invoice_lines, distinct_lines, read_invoice_lines, without_repeats
 from shopsight.sources.storage import run_dir, table_path, write_table
 
 LATE_AFTER_DAYS = 3
@@ -284,10 +284,8 @@ def invoice_line_rejects_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 def sample_with_replacement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 20% sample of the distinct lines, drawn with replacement."""
-    lines = distinct_lines(
-        _lines(spark, data_dir),
-        ["invoice_no", "customer_id", "invoice_date", "quantity", "unit_price", "country"],
-    )
+    columns = ["invoice_no", "customer_id", "invoice_date", "quantity", "unit_price", "country"]
+    lines = without_repeats(_lines(spark, data_dir).select("index_no", *columns), compared=columns)
     drawn = sample_with_replacement(lines, "index_no", fraction=0.2, seed=1)
     return drawn.select(
         F.col("index_no").alias("line_id"),
