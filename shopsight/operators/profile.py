@@ -16,12 +16,13 @@ and top values keep only the best ten per column inside every map task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.operators.common import join_single_row
+from shopsight.operators.common import join_single_row, spread_keys
 from shopsight.operators.quantiles import exact_quantiles, value_ranks
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -64,12 +65,9 @@ def profile_overview(df: DataFrame, key: str | None = None) -> DataFrame:
         term = F.sum(F.col(c).isNull().cast("long"))
         missing = term if missing is None else missing + term
     rows = F.count(F.lit(1))
-    if key is not None:
-        agg = df.agg(rows.alias("rows"), missing.alias("missing_cells"), F.count_distinct(key).alias("_distinct"))
-    else:
-        base = df.agg(rows.alias("rows"), missing.alias("missing_cells"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        agg = join_single_row(base, distinct)
+    different = spread_keys(df, key).distinct() if key is not None else df.distinct()
+    base = df.agg(rows.alias("rows"), missing.alias("missing_cells"))
+    agg = join_single_row(base, different.agg(F.count(F.lit(1)).alias("_distinct")))
     return agg.select(
         "rows",
         F.lit(n_cols).cast("int").alias("columns"),
