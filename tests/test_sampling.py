@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
 from shopsight.operators.sampling import sample_with_replacement
 from shopsight.plans import invoices
-from shopsight.sources.invoices import distinct_lines, read_invoice_lines
+from shopsight.plans.invoices import invoice_line_rejects
+from shopsight.sources.invoices import RAW_LINE_SCHEMA, clean_invoice_lines, distinct_lines, read_invoice_lines
 from shopsight.sources.storage import table_path
 
 
@@ -34,3 +37,13 @@ def test_sample_is_exact_repeatable_and_spread(spark, test_data_dir, folder):
     raw = read_invoice_lines(spark, table_path(data, "invoice_lines"))
     again = sample_with_replacement(distinct_lines(raw.repartition(5), ["invoice_no"]), "index_no", 0.2, 1)
     assert sorted(again.toPandas().index_no) == sorted(got.line_id)
+
+
+def test_lines_are_checked_where_they_lie(spark):
+    day = dt.datetime(2011, 1, 5)
+    rows = [(i, f"{i}", "A", "CUP", 1, day, Decimal(i % 3), 7, "UK", day) for i in range(1, 9)]
+    raw = spark.createDataFrame(rows + rows[:4], RAW_LINE_SCHEMA)
+    found = invoice_line_rejects(clean_invoice_lines(raw))
+    assert sorted((r.line_id, r.reasons) for r in found.collect()) == [(3, ["zero_price"]), (6, ["zero_price"])]
+    # Only lines that are repeated are shuffled, so the rules are looked up before.
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
