@@ -44,6 +44,13 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
         return 200
 
 
+def _smaller(bounds: str, value: Column, most: int) -> Column:
+    """How many of the sorted ``bounds`` (fewer than ``most``) are below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    further = lambda n, step: F.when(F.get(F.col(bounds), n + step - 1) < value, n + step).otherwise(n)
+    return F.aggregate(steps, F.lit(0), further)
+
+
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -70,9 +77,7 @@ def value_ranks(
         bounds = counts.groupBy(*keys).agg(
             F.percentile_approx(F.col(value), probs, 100 * nb).alias("_bounds")
         )
-        counts = counts.join(F.broadcast(bounds), keys).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-        ).drop("_bounds")
+        counts = counts.join(F.broadcast(bounds), keys).withColumn("_bucket", _smaller("_bounds", F.col(value), nb)).drop("_bounds")
     else:
         counts = counts.withColumn("_bucket", F.lit(0))
 
