@@ -105,15 +105,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 (F.max(F.char_length(c)) if text else F.lit(None).cast("int")).cast("int").alias("max_length"),
             )
         )
-    # Moments and distinct counts are separate aggregates: mixing them makes
-    # Spark expand every row once per distinct column for all aggregates.
     stats = df.agg(F.array(*structs).alias("_p")).select(F.inline("_p"))
-    distinct = df.agg(
-        F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.count_distinct(F.col(f.name)).alias("distinct"))
-            for f in fields
-        ]).alias("_d")
-    ).select(F.inline("_d"))
+    # Each column is counted by a scan of its own: one aggregate over all of
+    # them would expand every row once per column.
+    distinct = reduce(DataFrame.unionByName, [
+        df.agg(F.count_distinct(f.name).alias("distinct")).withColumn("column_name", F.lit(f.name)) for f in fields
+    ])
     stats = stats.join(F.broadcast(distinct), "column_name")
     n = F.col("_n").cast("double")
     skew = F.when(n > 2, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))

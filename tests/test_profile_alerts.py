@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from shopsight.operators.profile import DEFAULT_THRESHOLDS
+from shopsight.operators.profile import DEFAULT_THRESHOLDS, profile_columns
 from shopsight.plans import profiling
 
 
@@ -58,3 +58,10 @@ def test_alerts_follow_the_rules(spark, test_data_dir, folder):
     want = _expected(lines, "invoice_lines", ["index_no", "quantity", "unit_price", "customer_id"], [])
     want |= _expected(rfmt, "datamart_rfmt", ["customer_id", *attrs], pairs)
     assert got_set == want
+
+
+def test_columns_are_counted_without_copying_rows_for_each(spark):
+    texts = spark.createDataFrame([("a", "x"), ("b", "x"), (None, "x")], "one string, two string")
+    found = profile_columns(texts)
+    assert {r.column_name: (r.distinct, r.missing) for r in found.collect()} == {"one": (2, 1), "two": (1, 0)}
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
