@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shopsight.operators import kmeans
 from shopsight.operators.kmeans import kmeans_sweep
 from shopsight.plans import segments
 
@@ -90,3 +91,23 @@ def test_longer_and_wider_elbows_are_fixed_points(spark, test_data_dir, folder):
             _check_fixed_point(x, part[c_cols].to_numpy(float), part["size"], part["cost"].tolist())
     one = elbow[elbow.k == 1].iloc[0]
     assert one["cost"] == pytest.approx(len(raw_points) * raw_points.var(axis=0).sum(), rel=1e-9)
+
+
+def test_a_pass_is_shared_by_tasks_and_compares_points_on_borders_only(spark):
+    cols = ("a", "b")
+    points = spark.range(60_000, numPartitions=1).selectExpr("round(randn(1), 2) AS a", "1000 * randn(2) AS b")
+    x = points.toPandas().to_numpy(float)
+    cells = kmeans._cells(points, cols)
+    assert cells.rdd.getNumPartitions() > 1
+    centres = sorted([(0.0, -900.0), (0.0, 0.0), (0.25, 0.0), (1.0, 900.0)])
+    d2 = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(axis=2)
+    label = d2.argmin(axis=1)
+    got = kmeans._iteration_sums(cells, cols, [(4, centres)]).toPandas().sort_values("cluster")
+    assert got.n.tolist() == np.bincount(label).tolist()
+    assert np.allclose(got.cost, np.bincount(label, d2.min(axis=1)), rtol=1e-9)
+    for i in range(2):
+        total = got[f"_w{i}"].astype(float) + got[f"_f{i}"].astype(float) / kmeans.FRACTION
+        assert np.allclose(total, np.bincount(label, x[:, i]), rtol=0, atol=1e-5)
+    bounds = cells.select("low0", "low1", "high0", "high1").toPandas().to_numpy(float)
+    apart = np.array([(0.0, -900.0), (0.0, 900.0)])
+    assert (kmeans.possible_centres(bounds[:, :2], bounds[:, 2:], apart).sum(axis=1) == 1).mean() > 0.8
