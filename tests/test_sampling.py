@@ -10,9 +10,11 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from shopsight.operators import common
 from shopsight.operators.sampling import sample_with_replacement
 from shopsight.plans import invoices
 from shopsight.plans.invoices import invoice_line_rejects
+from shopsight.sources import invoices as line_source
 from shopsight.sources.invoices import RAW_LINE_SCHEMA, clean_invoice_lines, distinct_lines, read_invoice_lines
 from shopsight.sources.storage import table_path
 
@@ -47,3 +49,16 @@ def test_lines_are_checked_where_they_lie(spark):
     assert sorted((r.line_id, r.reasons) for r in found.collect()) == [(3, ["zero_price"]), (6, ["zero_price"])]
     # Only lines that are repeated are shuffled, so the rules are looked up before.
     assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("broadcast_keys", [100, 0])
+def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(line_source, "BROADCAST_KEYS", broadcast_keys)
+    day = dt.datetime(2011, 1, 5)
+    rows = [(i, f"{i}", "A", "CUP", 1, day, Decimal(1), 7, "UK", day) for i in range(1, 9)]
+    found = line_source.without_repeats(spark.createDataFrame(rows * 2, RAW_LINE_SCHEMA))
+    assert sorted(r.index_no for r in found.collect()) == list(range(1, 9))
+    # 16 rows in twos, dealt before any task sorts them.
+    assert "RepartitionByExpression [index_no" in (plan := found._jdf.queryExecution().optimizedPlan().toString())
+    assert "], 8" in plan
