@@ -111,3 +111,16 @@ def test_a_pass_is_shared_by_tasks_and_compares_points_on_borders_only(spark):
     bounds = cells.select("low0", "low1", "high0", "high1").toPandas().to_numpy(float)
     apart = np.array([(0.0, -900.0), (0.0, 900.0)])
     assert (kmeans.possible_centres(bounds[:, :2], bounds[:, 2:], apart).sum(axis=1) == 1).mean() > 0.8
+
+
+def test_cells_of_unscaled_values_keep_every_nearest_centre():
+    rng = np.random.default_rng(3)
+    x = np.column_stack((rng.integers(0, 700, 50_000), rng.integers(1, 90, 50_000), np.round(np.exp(rng.normal(6, 3, 50_000)), 2)))
+    order, starts = kmeans.cell_order(x, kmeans.CELL)
+    x, sizes = x[order], np.diff(np.append(starts, len(x)))
+    assert sizes.max() <= kmeans.CELL and sorted(order) == list(range(len(x)))
+    centres = np.array(sorted(map(tuple, x[rng.choice(len(x), 20, replace=False)])))
+    possible = kmeans.possible_centres(np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts), centres)
+    nearest = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert possible[np.repeat(np.arange(len(sizes)), sizes), nearest].all()
+    assert possible.mean() < 0.25
