@@ -124,3 +124,13 @@ def test_cells_of_unscaled_values_keep_every_nearest_centre():
     nearest = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     assert possible[np.repeat(np.arange(len(sizes)), sizes), nearest].all()
     assert possible.mean() < 0.25
+
+
+def test_a_pass_serves_many_iterations(spark, monkeypatch):
+    # Only a twentieth of the points may come back from a pass.
+    monkeypatch.setattr(kmeans, "OPEN", 1_000)
+    points = spark.range(20_000, numPartitions=4).selectExpr("round(exp(2 * randn(5)), 2) AS a", "round(100 * rand(6)) AS b")
+    x = points.toPandas().to_numpy(float)
+    fit = kmeans_sweep(points, ["a", "b"], [8], candidates=64, warm_sample=256)[8]
+    _check_fixed_point(x, np.array(fit.centres), fit.sizes, fit.costs)
+    assert fit.iterations <= 15
