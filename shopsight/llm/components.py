@@ -72,7 +72,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     return found.select("node", "root")
 
 
-def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components under further links."""
+    if links.isEmpty():
+        return roots
+    # Known components are one link per item now.
+    return connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(links))
+
+
+def _linked_across(keys: DataFrame, roots: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components that also have the links between asking and answering items of a bucket.
+
+    Each bucket's members are first held against its hub, the answering item
+    with the smallest ``place``.  Then most of a crowd lie in the hub's
+    component, and only the others are paired with all they meet.
+    """
+    keys = stored(keys, "keys")
+
+    def around_hubs(roots: DataFrame) -> DataFrame:
+        each = keys.join(roots.withColumnRenamed("node", "item"), "item", "left").withColumn("root", F.coalesce("root", "item"))
+        hubs = each.where("not asks").groupBy("bucket").agg(F.min(F.struct("place", "item", "root")).alias("hub"))
+        return each.join(hubs, "bucket").select("bucket", "item", "asks", "root", "hub", (F.col("root") != F.col("hub.root")).alias("apart"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return stored(verify(pairs).select("a", "b"), "links")
+
+    spokes = around_hubs(roots).where("apart").select(F.col("item").alias("a"), F.col("hub.item").alias("b"))
+    roots = _with_links(roots, links(spokes))
+    placed = stored(around_hubs(roots).drop("hub"), "keys")
+    discard(keys)
+    asking = placed.where("asks").select("bucket", F.col("item").alias("a"), F.col("root").alias("ra"), F.col("apart").alias("apart_a"))
+    answering = placed.where("not asks").select("bucket", F.col("item").alias("b"), F.col("root").alias("rb"), F.col("apart").alias("apart_b"))
+    met = asking.where("apart_a").join(answering, "bucket").union(asking.where("not apart_a").join(answering.where("apart_b"), "bucket"))
+    more = links(met.where("ra <> rb"))
+    discard(placed)
+    return _with_links(roots, more)
+
+
+def bucket_components(
+    members: DataFrame, verify: Callable[[DataFrame], DataFrame], finer: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Components under links between items that share a bucket and pass ``verify``.
 
     ``members`` has ``bucket`` and ``item`` (one row per membership).
@@ -84,6 +124,11 @@ def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
     them: first each bucket's members are held against its smallest and its
     largest item.  Only in buckets whose members then still lie in different
     components are pairs across these components verified.
+
+    Where many items are alike but not linked, these pairs grow with the square
+    of their number.  ``finer`` avoids that: it takes the items left (``item``)
+    and returns buckets in which every two linked ones meet, with ``bucket``,
+    ``item``, ``asks`` and ``place`` as in ``similar_set_keys``.
     """
     ends = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("n"))
     ends = stored(ends.where("low < high"), "buckets")
@@ -109,13 +154,14 @@ def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
     mixed = labelled.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
     still_open = stored(labelled.join(mixed.select("bucket"), "bucket"), "labelled")
     discard(labelled)
+    if finer is not None:
+        roots = _linked_across(finer(still_open.select("item").distinct()), roots, verify)
+        discard(still_open)
+        return roots
     left = still_open.select("bucket", F.col("item").alias("a"), F.col("root").alias("ra"))
     right = still_open.select("bucket", F.col("item").alias("b"), F.col("root").alias("rb"))
     rest = left.join(right, "bucket").where("ra < rb")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(verify(rest).select("a", "b"), "links")
     discard(still_open)
-    if more.isEmpty():
-        return roots
-    # Known components are one link per item now.
-    return connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more))
+    return _with_links(roots, more)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopsight.llm.components import bucket_components
+from shopsight.llm.similar_sets import similar_set_keys
 from shopsight.llm.tables import discard, stored
 from shopsight.llm.text import joined_bytes, mixed, ragged_take, run_hashes, span_hashes, text_slices, word_spans
 from shopsight.sources.storage import table_path
@@ -316,7 +317,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
         shared, either = F.size(F.array_intersect("of_a", "of_b")), F.size(F.array_union("of_a", "of_b"))
         return pairs.join(a, "a").join(b, "b").where(shared >= similarity * either)
 
-    roots = bucket_components(_banded(contents, bands, rows), similar)
+    def by_rare_shingles(items: DataFrame) -> DataFrame:
+        sets = contents.select(F.col("content").alias("item"), F.col("shingles").alias("members"))
+        return similar_set_keys(sets.join(items, "item"), similarity)
+
+    roots = bucket_components(_banded(contents, bands, rows), similar, by_rare_shingles)
     placed = found.select("doc_id", "start", "end", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
     placed = placed.select("doc_id", "start", "end", "content", F.coalesce("root", "content").alias("component_id")).distinct()
     placed = stored(placed, "placed")
